@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportlake.operators import analytics, gold, requests, search, silver
+from reportlake.operators import (
+    analytics,
+    fetchlog,
+    gold,
+    orders,
+    quality,
+    raw,
+    requests,
+    search,
+    silver,
+    sketches,
+)
 from reportlake.session import read_table
 
 SEARCH_DEFAULTS = dict(
@@ -191,4 +202,173 @@ def duplicate_request_groups(spark: SparkSession, root: str) -> DataFrame:
     return requests.duplicate_request_groups(_normalized_requests(spark, root))
 
 
+
+# Raw store ----------------------------------------------------------------
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "raw_objects")
+
+
+def drop_empty_reports(spark: SparkSession, root: str) -> DataFrame:
+    kept = raw.drop_empty_reports(_raw(spark, root))
+    return kept.select(
+        "landing_id", "object_key", "status", F.octet_length("content").cast("bigint").alias("size_bytes")
+    )
+
+
+def latest_reports(spark: SparkSession, root: str) -> DataFrame:
+    return raw.latest_reports(_raw(spark, root))
+
+
+def landing_history(spark: SparkSession, root: str) -> DataFrame:
+    return raw.landing_history(_raw(spark, root))
+
+
+def raw_inventory_by_node(spark: SparkSession, root: str) -> DataFrame:
+    return raw.raw_inventory_by_node(_raw(spark, root))
+
+
+def late_landings(spark: SparkSession, root: str) -> DataFrame:
+    return raw.late_landings(_raw(spark, root), 7)
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return raw.approx_lag_quantiles(_raw(spark, root))
+
+
+def fetch_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return raw.fetch_failure_summary(_raw(spark, root))
+
+
+def export_size_stats(spark: SparkSession, root: str) -> DataFrame:
+    return raw.export_size_stats(_raw(spark, root))
+
+
+def backfill_missing_months(spark: SparkSession, root: str) -> DataFrame:
+    return raw.backfill_missing_months(
+        _raw(spark, root), read_table(spark, root, "form_catalog"), CALENDAR_START, AS_OF
+    )
+
+
+def coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return raw.coverage_matrix(
+        _raw(spark, root), read_table(spark, root, "form_catalog"), CALENDAR_START, AS_OF
+    )
+
+
+def read_raw_reports(spark: SparkSession, root: str) -> DataFrame:
+    from reportlake.sources.raw_store import select_reports
+
+    picked = select_reports(_raw(spark, root), forms=["RA", "FIC"], keys=None)
+    return raw.content_digest(picked).select(
+        "landing_id", "object_key", "form", "status", "landed_at", "size_bytes", "sha256"
+    )
+
+
+# Fetch log ------------------------------------------------------------------
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "portal_responses")
+
+
+def retry_wait_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return fetchlog.retry_wait_schedule(_responses(spark, root))
+
+
+def rate_limit_summary(spark: SparkSession, root: str) -> DataFrame:
+    return fetchlog.rate_limit_summary(_responses(spark, root))
+
+
+def replay_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return fetchlog.replay_fetch_outcomes(read_table(spark, root, "export_requests"), _responses(spark, root))
+
+
+def request_outcome_by_trigger(spark: SparkSession, root: str) -> DataFrame:
+    reqs = read_table(spark, root, "export_requests")
+    return fetchlog.request_outcome_by_trigger(reqs, fetchlog.replay_fetch_outcomes(reqs, _responses(spark, root)))
+
+
+def extract_authenticity_token(spark: SparkSession, root: str) -> DataFrame:
+    return fetchlog.extract_authenticity_token(_responses(spark, root))
+
+
+def detect_no_results_page(spark: SparkSession, root: str) -> DataFrame:
+    return fetchlog.detect_no_results_page(_responses(spark, root))
+
+
+def resolve_urls(spark: SparkSession, root: str) -> DataFrame:
+    from reportlake.functions.urls import resolve_url, url_path
+
+    responses = _responses(spark, root).select("response_id", url_path("url").alias("path"))
+    return responses.withColumn("resolved", resolve_url(F.lit("https://mirror.portal.test"), F.col("path")))
+
+
+# Orders ---------------------------------------------------------------------
+
+def _batches(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "order_batches")
+
+
+def explode_order_json(spark: SparkSession, root: str) -> DataFrame:
+    return orders.explode_order_json(_batches(spark, root).select("batch_id", "payload"))
+
+
+def format_order_total(spark: SparkSession, root: str) -> DataFrame:
+    totals = orders.batch_totals(_batches(spark, root))
+    return totals.select("batch_id", orders.format_total("total").alias("line"))
+
+
+def total_order_value(spark: SparkSession, root: str) -> DataFrame:
+    out = orders.total_order_value(_batches(spark, root), [F.year("extracted_at").alias("year")])
+    return out.select(F.col("year").cast("int").alias("year"), "total_order_value", "n_orders")
+
+
+def order_total_report(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_total_report(_batches(spark, root))
+
+
+# Data quality and sketches ----------------------------------------------------
+
+def cross_object_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cross_object_duplicates(_clean(spark, root))
+
+
+def out_of_interval_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.out_of_interval_rows(_clean(spark, root))
+
+
+def records_outside_basin(spark: SparkSession, root: str) -> DataFrame:
+    return quality.records_outside_basin(_clean(spark, root), read_table(spark, root, "basin_catalog"))
+
+
+def species_name_normalization(spark: SparkSession, root: str) -> DataFrame:
+    return quality.species_name_normalization(read_table(spark, root, "sheet_rows"), read_table(spark, root, "taxa"))
+
+
+def notes_keyword_index(spark: SparkSession, root: str) -> DataFrame:
+    return quality.notes_keyword_index(_clean(spark, root))
+
+
+def record_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.record_revisions(_clean(spark, root))
+
+
+def record_history_scd(spark: SparkSession, root: str) -> DataFrame:
+    return quality.record_history_scd(_clean(spark, root))
+
+
+def union_forms(spark: SparkSession, root: str) -> DataFrame:
+    rows = read_table(spark, root, "sheet_rows")
+    stacked = quality.stack_form_extracts(rows, read_table(spark, root, "form_catalog"), silver.CELL_COLUMNS)
+    return stacked.select("form", "object_key", "row_number", "landed_at", *silver.CELL_COLUMNS)
+
+
+def approx_distinct_records_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_records_monthly(_clean(spark, root))
+
+
+def heavy_hitter_species(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_species(_clean(spark, root))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

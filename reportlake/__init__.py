@@ -16,3 +16,18 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Python workers may not have this package installed. Pickling its
+    functions by value sends the code of every Python stage (pandas UDFs,
+    ``mapInArrow`` functions) with the task, so executors need nothing
+    beyond PySpark, pandas and pyarrow."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

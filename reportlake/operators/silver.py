@@ -99,22 +99,50 @@ def latest_per_record(clean: DataFrame, payload: list[str] | None = None) -> Dat
     )
 
 
-def build_silver(clean: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def valid_rows(clean: DataFrame) -> DataFrame:
+    """Cleaned rows that may enter Silver: those with a record id and an
+    observation date."""
+    return clean.where(F.col("record_id").isNotNull() & F.col("observed_on").isNotNull())
+
+
+def build_silver(clean: DataFrame, extra: list[str] | None = None, lineage: bool = False) -> DataFrame:
     """Silver records from cleaned Bronze rows.
 
     Rows without a record id or an observation date are rejects and never
     reach Silver. Among the rest, one row per (form, record_id) wins as
     :func:`latest_per_record` orders them; a later landing therefore updates
     a record but never deletes it. ``node`` is the first path segment of the
-    winning row's object key. ``extra`` columns of the winning row are kept.
+    winning row's object key. ``extra`` columns of the winning row are kept,
+    and with ``lineage`` its ``object_key`` and ``row_number`` too, which
+    lets a later batch be merged by the same order (see :func:`merge_latest`).
     """
     extra = extra or []
-    valid = clean.where(F.col("record_id").isNotNull() & F.col("observed_on").isNotNull())
-    latest = latest_per_record(valid, VALUE_COLUMNS + extra)
+    latest = latest_per_record(valid_rows(clean), VALUE_COLUMNS + extra)
     return latest.select(
         node_of("object_key").alias("node"),
         "form", "record_id", "observed_on", "species", "basin_id",
         "occurrence", "project", "landed_at", *extra,
+        *(["object_key", "row_number"] if lineage else []),
+    )
+
+
+def merge_latest(current: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Merge candidate rows into stored Silver records (both with lineage).
+
+    The winner of a key over all rows ever landed is the greatest row in the
+    order of :func:`latest_per_record`, and the greatest of a union is the
+    greatest of the stored winner and the new rows. So the merge needs only
+    the stored records of the keys the candidates touch, never the older
+    Bronze rows, and a replayed batch changes nothing.
+    """
+    touched = candidates.select("form", "record_id").distinct()
+    stored = current.join(touched, ["form", "record_id"], "left_semi")
+    cols = ["form", "record_id", "landed_at", "object_key", "row_number", *VALUE_COLUMNS]
+    merged = latest_per_record(stored.select(*cols).unionByName(candidates.select(*cols)), VALUE_COLUMNS)
+    return merged.select(
+        node_of("object_key").alias("node"),
+        "form", "record_id", "observed_on", "species", "basin_id",
+        "occurrence", "project", "landed_at", "object_key", "row_number",
     )
 
 

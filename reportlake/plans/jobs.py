@@ -372,3 +372,25 @@ def heavy_hitter_species(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
+
+
+# Lakehouse layers -------------------------------------------------------------
+
+def decode_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw to Bronze over every landed workbook, one error row per
+    unreadable file."""
+    from reportlake.operators.bronze import decode_workbooks as decode
+
+    return decode(_raw(spark, root))
+
+
+def batch_lakehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild Bronze, Silver and Gold in a fresh lake folder below the
+    shared folder and return the stored Gold."""
+    from reportlake.plans.lakehouse import refresh_batch
+    from reportlake.session import new_work_dir
+
+    return refresh_batch(
+        spark, read_table(spark, root, "sheet_rows"), _raw(spark, root),
+        read_table(spark, root, "taxa"), new_work_dir(spark, "lake"),
+    )

@@ -225,3 +225,33 @@ def workbook_rows(content: bytes, header_row: int = 1) -> Iterator[tuple[str, in
         raise
     except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, OSError, ValueError, UnicodeDecodeError) as e:
         raise WorkbookError(f"{type(e).__name__}: {e}") from e
+
+
+def sheet_header(content: bytes, sheet: str, header_row: int = 1) -> list[str] | None:
+    """The non-empty cell texts of row ``header_row`` of the named sheet, in
+    column order; None when the workbook has no sheet of that name. Raises
+    :class:`WorkbookError` for bytes that are not a readable workbook."""
+    try:
+        z = zipfile.ZipFile(io.BytesIO(content))
+        names = set(z.namelist())
+        if "xl/workbook.xml" not in names:
+            raise WorkbookError("no xl/workbook.xml part")
+        sheets, date1904 = _sheets(z)
+        part = next((p for n, p in sheets if n == sheet), None)
+        if part is None:
+            return None
+        if part not in names:
+            raise WorkbookError(f"sheet {sheet!r} has no part {part}")
+        strings = _shared_strings(z, names)
+        date_styles = _date_styles(z, names)
+        epoch = EPOCH_1904 if date1904 else EPOCH_1900
+        for row_number, cells in _sheet_rows(z, part, strings, date_styles, epoch):
+            if row_number == header_row:
+                return [cells[c] for c in sorted(cells)]
+            if row_number > header_row:
+                break
+        return []
+    except WorkbookError:
+        raise
+    except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, OSError, ValueError, UnicodeDecodeError) as e:
+        raise WorkbookError(f"{type(e).__name__}: {e}") from e

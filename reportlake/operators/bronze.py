@@ -112,3 +112,64 @@ def bronze_rows(decoded: DataFrame, cell_columns: list[str]) -> DataFrame:
         "object_key", "sheet", "row_number", "landed_at", "form",
         *[F.col("cells").getItem(c).alias(c) for c in cell_columns],
     )
+
+
+_HEADER_SCHEMA = T.StructType(
+    [T.StructField("readable", T.BooleanType()), T.StructField("header", T.ArrayType(T.StringType()))]
+)
+
+
+def _header_udf(header_row: int):
+    import pandas as pd
+
+    from reportlake.functions.xlsx import sheet_header
+
+    def header_of(content, sheet):
+        readable, headers = [], []
+        for data, name in zip(content, sheet):
+            try:
+                headers.append(None if name is None else sheet_header(data, name, header_row))
+                readable.append(True)
+            except WorkbookError:
+                headers.append(None)
+                readable.append(False)
+        return pd.DataFrame({"readable": readable, "header": headers})
+
+    # Real classes, not postponed strings, so Spark can read the UDF's type.
+    header_of.__annotations__ = {"content": pd.Series, "sheet": pd.Series, "return": pd.DataFrame}
+    return F.pandas_udf(header_of, _HEADER_SCHEMA)
+
+
+def schema_drift_report(raw: DataFrame, forms: DataFrame, header_row: int = 1) -> DataFrame:
+    """Compare each readable landed workbook's header with its form's
+    expected columns.
+
+    The sheet checked is the one named like the form's ``sheet_name``. Per
+    landing: ``missing`` lists catalog columns absent from the header (catalog
+    order), ``extra`` the header texts that are not catalog columns (sheet
+    order), ``matches`` is true when both are empty. Without such a sheet,
+    ``header_found`` is false and the three are NULL. Unreadable files are
+    left to :func:`decode_workbooks`, which reports them.
+    """
+    from reportlake.session import checked_broadcast
+
+    catalog = forms.select("form", "sheet_name", F.col("columns").alias("_expected"))
+    landed = raw.where(F.col("content").isNotNull()).select(
+        F.col("landing_id").cast("bigint"), "form", "content"
+    )
+    probed = landed.join(checked_broadcast(catalog), "form", "left").select(
+        "landing_id", "form", "_expected",
+        _header_udf(header_row)(F.col("content"), F.col("sheet_name")).alias("h"),
+    )
+    header = F.col("h.header")
+    expected = F.coalesce(F.col("_expected"), F.array().cast("array<string>"))
+    found = header.isNotNull()
+    missing = F.filter(expected, lambda c: ~F.array_contains(header, c))
+    extra = F.filter(header, lambda h: ~F.array_contains(expected, h))
+    return probed.where(F.col("h.readable")).select(
+        "landing_id", "form",
+        found.alias("header_found"),
+        F.when(found, missing).alias("missing"),
+        F.when(found, extra).alias("extra"),
+        F.when(found, (F.size(missing) == 0) & (F.size(extra) == 0)).alias("matches"),
+    )

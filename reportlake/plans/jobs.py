@@ -371,7 +371,6 @@ def heavy_hitter_species(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitter_species(_clean(spark, root))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
 
 
 # Lakehouse layers -------------------------------------------------------------
@@ -394,3 +393,51 @@ def batch_lakehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
         spark, read_table(spark, root, "sheet_rows"), _raw(spark, root),
         read_table(spark, root, "taxa"), new_work_dir(spark, "lake"),
     )
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Header of every readable landed workbook against its form's
+    expected columns."""
+    from reportlake.operators.bronze import schema_drift_report as drift
+
+    return drift(_raw(spark, root), read_table(spark, root, "form_catalog"))
+
+
+def write_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the newest workbook of every object key as a file below a
+    fresh folder in the shared folder; return the manifest."""
+    from reportlake.session import new_work_dir
+    from reportlake.sources.report_files import write_report_files as write_files
+
+    return write_files(spark, _raw(spark, root), new_work_dir(spark, "files"))
+
+
+def land_raw_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Land every fetch result in a fresh raw table below the shared folder
+    and return this call's manifest."""
+    from reportlake.session import new_work_dir
+    from reportlake.sources.raw_store import land_raw_reports as land
+
+    return land(spark, _raw(spark, root), new_work_dir(spark, "raw"))
+
+
+def write_layer_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the decoded rows as a Bronze layer partitioned by form, rebuilding
+    every catalog form (a form without rows has its partition cleared), and
+    return the stored layer."""
+    from reportlake.operators.silver import CELL_COLUMNS, LINEAGE
+    from reportlake.session import new_work_dir
+    from reportlake.sources.layers import read_layer, write_layer
+
+    path = new_work_dir(spark, "bronze")
+    rows = read_table(spark, root, "sheet_rows").select(*LINEAGE, *CELL_COLUMNS)
+    forms = read_table(spark, root, "form_catalog").select("form")
+    write_layer(rows, path, ["form"], forms)
+    return read_layer(spark, path)
+
+
+def query_lakehouse_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per form in each layer, asked in SQL over the layer views."""
+    from reportlake.plans.sql_views import LAYER_COUNTS_SQL, query_lakehouse
+
+    return query_lakehouse(spark, root, LAYER_COUNTS_SQL)

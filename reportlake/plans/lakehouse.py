@@ -19,6 +19,7 @@ months those records were in before or are in now.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,13 +115,32 @@ def apply_bronze_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tax
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "form").parquet(paths["quarantine"])
 
-    silver_columns = silver_ops.SILVER_COLUMNS + ["object_key", "row_number", "month"]
-    candidates = silver_ops.valid_rows(clean)
-    if _exists(spark, paths["silver"]):
-        current = read_layer(spark, paths["silver"]).select(*silver_columns)
-    else:
+    months = merge_into_silver(spark, silver_ops.valid_rows(clean), paths["silver"])
+    rebuilt = read_layer(spark, paths["silver"]).join(months, SILVER_PARTITIONS, "left_semi")
+    gold = gold_ops.gold_monthly_summary(rebuilt.drop("month"))
+    write_layer(gold.select(*gold_ops.GOLD_COLUMNS), paths["gold"], GOLD_PARTITIONS, months)
+
+
+SILVER_STORED_COLUMNS = silver_ops.SILVER_COLUMNS + ["object_key", "row_number", "month"]
+
+
+def merge_into_silver(spark: SparkSession, candidates: DataFrame, silver_path: str) -> DataFrame:
+    """Merge valid cleaned rows into the Silver table stored at
+    ``silver_path`` (partitioned by form and month), in place, and return
+    the months rebuilt (checkpointed, one row per form and month).
+
+    A candidate replaces the stored record of its key only when it is later
+    in the Silver order, new keys are inserted and no record is deleted
+    (:func:`silver.merge_latest`). Only the months the touched records were
+    in before or are in now are rewritten; every other partition is left
+    alone.
+    """
+    ensure_checkpoint_dir(spark)
+    current = _stored_or_empty(spark, silver_path)
+    if current is None:
         current = spark.createDataFrame([], with_month(silver_ops.merge_latest(candidates, candidates)).schema)
-    fresh = with_month(silver_ops.merge_latest(current.drop("month"), candidates)).select(*silver_columns)
+    current = current.select(*SILVER_STORED_COLUMNS)
+    fresh = with_month(silver_ops.merge_latest(current.drop("month"), candidates)).select(*SILVER_STORED_COLUMNS)
     touched = candidates.select("form", "record_id").distinct()
     before = current.join(touched, ["form", "record_id"], "left_semi")
     months = before.select(*SILVER_PARTITIONS).union(fresh.select(*SILVER_PARTITIONS)).distinct()
@@ -129,10 +149,19 @@ def apply_bronze_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tax
     # Silver files that the write replaces.
     months = months.checkpoint()
     rebuilt = kept.unionByName(fresh).checkpoint()
-    write_layer(rebuilt, paths["silver"], SILVER_PARTITIONS, months)
+    write_layer(rebuilt, silver_path, SILVER_PARTITIONS, months)
+    return months
 
-    gold = gold_ops.gold_monthly_summary(rebuilt.drop("month"))
-    write_layer(gold.select(*gold_ops.GOLD_COLUMNS), paths["gold"], GOLD_PARTITIONS, months)
+
+def _stored_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
+    """The layer stored at ``path``, or None when nothing holding rows has
+    been stored there yet (no folder, or a folder of an empty write)."""
+    if not _exists(spark, path):
+        return None
+    try:
+        return read_layer(spark, path)
+    except AnalysisException:
+        return None
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -174,3 +203,18 @@ def refresh_incremental(
 
 def read_gold(spark: SparkSession, lake_root: str) -> DataFrame:
     return read_layer(spark, layer_paths(lake_root)["gold"]).select(*gold_ops.GOLD_COLUMNS)
+
+
+def store_silver(spark: SparkSession, rows: DataFrame, taxa: DataFrame, silver_path: str) -> None:
+    """Build Silver (with lineage) from Bronze rows and store it at
+    ``silver_path``, partitioned by form and month, replacing what is there."""
+    silver = with_month(silver_ops.build_silver(silver_ops.clean_rows(rows, taxa), lineage=True))
+    silver.write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(silver_path)
+
+
+def upsert_silver(spark: SparkSession, rows: DataFrame, taxa: DataFrame, silver_path: str) -> DataFrame:
+    """Merge newly landed Bronze rows into the stored Silver table in place
+    (see :func:`merge_into_silver`) and return the whole table after the
+    merge."""
+    merge_into_silver(spark, silver_ops.valid_rows(silver_ops.clean_rows(rows, taxa)), silver_path)
+    return read_layer(spark, silver_path).select(*silver_ops.SILVER_COLUMNS)

@@ -441,3 +441,15 @@ def query_lakehouse_sql(spark: SparkSession, root: str) -> DataFrame:
     from reportlake.plans.sql_views import LAYER_COUNTS_SQL, query_lakehouse
 
     return query_lakehouse(spark, root, LAYER_COUNTS_SQL)
+
+
+def record_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from reportlake.operators.clusters import record_identity_clusters as clusters
+
+    return clusters(read_table(spark, root, "sheet_rows"), read_table(spark, root, "taxa"))
+
+
+def stranding_event_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from reportlake.operators.clusters import stranding_event_clusters as events
+
+    return events(read_table(spark, root, "sheet_rows"), read_table(spark, root, "taxa"))

@@ -453,3 +453,11 @@ def stranding_event_clusters(spark: SparkSession, root: str) -> DataFrame:
     from reportlake.operators.clusters import stranding_event_clusters as events
 
     return events(read_table(spark, root, "sheet_rows"), read_table(spark, root, "taxa"))
+
+
+def unidentified_species_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Species suggestions for the Silver records marked Unidentified, from a
+    model trained on the identified ones."""
+    from reportlake.operators.classifier import unidentified_species_suggestions
+
+    return unidentified_species_suggestions(_silver(spark, root, ["notes"]))

@@ -16,6 +16,8 @@ from reportlake.plans.lakehouse import bronze_from_sources
 from reportlake.session import read_table
 
 LAYER_VIEWS = ("raw", "bronze", "silver", "gold")
+# Other names the same views answer to.
+VIEW_ALIASES = {"records": "silver", "gold_monthly": "gold"}
 
 # Row counts of every layer per form: a reconciliation of the lakehouse.
 LAYER_COUNTS_SQL = """
@@ -36,7 +38,8 @@ def register_lakehouse_views(spark: SparkSession, root: str) -> dict[str, DataFr
     """Register ``raw``, ``bronze``, ``silver`` and ``gold`` as temporary
     views over the tables in ``root`` and return them by name.
 
-    ``bronze`` holds the decoded-rows table together with every landed
+    ``silver`` is also registered as ``records`` and ``gold`` as
+    ``gold_monthly``. ``bronze`` holds the decoded-rows table together with every landed
     workbook decoded; ``silver`` the current record of each form and record
     id; ``gold`` the monthly summary of Silver.
     """
@@ -48,10 +51,13 @@ def register_lakehouse_views(spark: SparkSession, root: str) -> dict[str, DataFr
     views = {"raw": raw, "bronze": bronze, "silver": silver, "gold": gold}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+    for alias, name in VIEW_ALIASES.items():
+        views[name].createOrReplaceTempView(alias)
     return views
 
 
-def query_lakehouse(spark: SparkSession, root: str, sql: str) -> DataFrame:
-    """Answer caller SQL over the four layer views."""
+def query_lakehouse(spark: SparkSession, root: str, sql: str, args: dict | list | None = None) -> DataFrame:
+    """Answer caller SQL over the layer views; ``args`` binds the
+    statement's parameter markers (``:name`` or ``?``)."""
     register_lakehouse_views(spark, root)
-    return spark.sql(sql)
+    return spark.sql(sql, args=args)

@@ -228,3 +228,44 @@ def monthly_count_forecast(gold: DataFrame, horizon: int = 3, history_months: in
             F.col("n_history").cast("int").alias("n_history"),
         )
     )
+
+
+def _silver_sql() -> str:
+    from reportlake.operators.silver import BUILD_SILVER_RECORDS_SQL
+
+    return BUILD_SILVER_RECORDS_SQL
+
+
+# DuckDB statements of the analytics over the Silver records, over views
+# named like the tables.
+BASIN_SPECIES_RICHNESS_SQL = f"""
+SELECT basin_id, CAST(year(observed_on) AS INTEGER) AS year, count(*) AS n_records,
+       count(DISTINCT species) FILTER (WHERE species <> 'Unidentified') AS n_species
+FROM ({_silver_sql()}) WHERE basin_id IS NOT NULL GROUP BY ALL
+"""
+
+SPECIES_FIRST_LAST_SEEN_SQL = f"""
+SELECT species, min(observed_on) AS first_seen, max(observed_on) AS last_seen, count(*) AS n_records,
+       count(DISTINCT basin_id) AS n_basins, count(DISTINCT node) AS n_nodes
+FROM ({_silver_sql()}) WHERE species IS NOT NULL GROUP BY species
+"""
+
+YEAR_OVER_YEAR_BASIN_CHANGE_SQL = f"""
+WITH counts AS (
+  SELECT basin_id, CAST(year(observed_on) AS INTEGER) AS year, count(*) AS n
+  FROM ({_silver_sql()}) WHERE basin_id IS NOT NULL GROUP BY ALL
+), span AS (
+  SELECT basin_id, min(year) AS y0, max(year) AS y1 FROM counts GROUP BY basin_id
+), years AS (
+  SELECT basin_id, CAST(unnest(range(y0, y1 + 1)) AS INTEGER) AS year FROM span
+), filled AS (
+  SELECT y.basin_id, y.year, coalesce(c.n, 0) AS n_records
+  FROM years y LEFT JOIN counts c USING (basin_id, year)
+)
+SELECT basin_id, year, n_records,
+       lag(n_records) OVER (PARTITION BY basin_id ORDER BY year) AS prev_n,
+       CASE WHEN lag(n_records) OVER (PARTITION BY basin_id ORDER BY year) > 0
+            THEN (n_records - lag(n_records) OVER (PARTITION BY basin_id ORDER BY year))::DOUBLE
+                 / lag(n_records) OVER (PARTITION BY basin_id ORDER BY year) END AS pct_change
+FROM filled
+"""

@@ -38,3 +38,19 @@ def gold_with_names(gold: DataFrame, basins: DataFrame, taxa: DataFrame) -> Data
         .join(checked_broadcast(t), F.col("species") == F.col("_sp"), "left")
         .select(*GOLD_KEY, "n_records", "basin_name", "common_name", "taxon_group")
     )
+
+
+def _silver_sql() -> str:
+    from reportlake.operators.silver import BUILD_SILVER_RECORDS_SQL
+
+    return BUILD_SILVER_RECORDS_SQL
+
+
+# DuckDB statement of the monthly summary over the Silver records, over views
+# named like the tables.
+BUILD_GOLD_MONTHLY_SQL = f"""
+SELECT form, CAST(date_trunc('month', observed_on) AS DATE) AS month, species, basin_id,
+       count(*) AS n_records, count(DISTINCT project) AS n_projects,
+       min(observed_on) AS first_seen, max(observed_on) AS last_seen
+FROM ({_silver_sql()}) GROUP BY ALL
+"""

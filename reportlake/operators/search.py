@@ -203,3 +203,20 @@ def paginate(matches: DataFrame, per: Column | str | None = "per", page: int | N
     if page is not None:
         out = out.where(F.col("page") == page)
     return out.drop("_per", "_in_day", "_offset")
+
+
+def _silver_sql() -> str:
+    from reportlake.operators.silver import BUILD_SILVER_RECORDS_SQL
+
+    return BUILD_SILVER_RECORDS_SQL
+
+
+# DuckDB statement of the flagship search with the scheduled run's defaults:
+# form RA, all of 2020, two species, basins 5 to 7, no occurrence or project
+# filter.
+SEARCH_RECORDS_SQL = f"""
+SELECT node, form, record_id, observed_on, species, basin_id, occurrence, project
+FROM ({_silver_sql()})
+WHERE form = 'RA' AND observed_on BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+  AND species IN ('Thalassops meridionalis', 'Glaucetus obscura') AND basin_id IN (5, 6, 7)
+"""

@@ -42,9 +42,11 @@ VALUE_COLUMNS = ["observed_on", "species", "basin_id", "occurrence", "project"]
 def canonical_species(rows: DataFrame, taxa: DataFrame, column: str = "species") -> DataFrame:
     """Replace cleaned species text by the catalog spelling it equals when
     case is ignored; other text stays as cleaned."""
-    names = taxa.select(
-        F.lower("species").alias("_species_key"), F.col("species").alias("_canonical")
-    ).dropDuplicates(["_species_key"])
+    # Spellings that differ only in case resolve to the smallest one, so the
+    # result does not depend on row order.
+    names = taxa.groupBy(F.lower("species").alias("_species_key")).agg(
+        F.min("species").alias("_canonical")
+    )
     joined = rows.join(
         checked_broadcast(names), F.lower(F.col(column)) == F.col("_species_key"), "left"
     )

@@ -269,3 +269,15 @@ SELECT basin_id, year, n_records,
                  / lag(n_records) OVER (PARTITION BY basin_id ORDER BY year) END AS pct_change
 FROM filled
 """
+
+OCCURRENCE_MIX_BY_FORM_SQL = f"""
+SELECT form, occurrence, count(*) AS n_records,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY form) AS share
+FROM ({_silver_sql()}) GROUP BY form, occurrence
+"""
+
+PROJECT_ACTIVITY_MONTHLY_SQL = f"""
+SELECT project, CAST(date_trunc('month', observed_on) AS DATE) AS month, count(*) AS n_records,
+       count(DISTINCT species) AS n_species, count(DISTINCT basin_id) AS n_basins
+FROM ({_silver_sql()}) WHERE project IS NOT NULL GROUP BY ALL
+"""

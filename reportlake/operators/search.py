@@ -220,3 +220,12 @@ FROM ({_silver_sql()})
 WHERE form = 'RA' AND observed_on BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
   AND species IN ('Thalassops meridionalis', 'Glaucetus obscura') AND basin_id IN (5, 6, 7)
 """
+
+_RECORDS = f"SELECT node, form, record_id, observed_on, species, basin_id, occurrence, project FROM ({_silver_sql()})"
+
+# DuckDB statements of the single filters with the scheduled run's values.
+FILTER_FORM_SQL = f"{_RECORDS} WHERE form = 'RA'"
+FILTER_DATE_RANGE_SQL = f"{_RECORDS} WHERE observed_on BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'"
+FILTER_ANIMALS_SQL = f"{_RECORDS} WHERE species IN ('Thalassops meridionalis', 'Glaucetus obscura')"
+FILTER_BASINS_SQL = f"{_RECORDS} WHERE basin_id IN (1, 2, 3)"
+FILTER_OCCURRENCE_PROJECT_SQL = f"{_RECORDS} WHERE lower(occurrence) = 'stranded dead' AND project = 'PRJ-01'"

@@ -281,3 +281,12 @@ SELECT project, CAST(date_trunc('month', observed_on) AS DATE) AS month, count(*
        count(DISTINCT species) AS n_species, count(DISTINCT basin_id) AS n_basins
 FROM ({_silver_sql()}) WHERE project IS NOT NULL GROUP BY ALL
 """
+
+PROTECTED_SPECIES_MONTHLY_SQL = f"""
+SELECT s.basin_id, CAST(date_trunc('month', s.observed_on) AS DATE) AS month, s.species,
+       count(*) AS n_records,
+       count(*) FILTER (WHERE s.occurrence IN ('stranded alive', 'rehabilitation')) AS n_alive
+FROM ({_silver_sql()}) s
+WHERE s.species IN (SELECT species FROM taxa WHERE protected)
+GROUP BY ALL
+"""

@@ -179,3 +179,38 @@ def stack_form_extracts(rows: DataFrame, forms: DataFrame, cells: list[str]) ->
     joined = rows.join(checked_broadcast(catalog), F.col("form") == F.col("_form"))
     keep = [F.when(F.array_contains("_columns", F.lit(c)), F.col(c)).alias(c) for c in cells]
     return joined.select(*[c for c in rows.columns if c not in cells], *keep)
+
+
+def _clean_sql() -> str:
+    from reportlake.operators.silver import CLEAN_ROWS_SQL
+
+    return CLEAN_ROWS_SQL
+
+
+# DuckDB statements of the row checks over the cleaned rows, over views named
+# like the tables.
+RECORDS_OUTSIDE_BASIN_SQL = f"""
+SELECT DISTINCT c.object_key, c.row_number, c.landed_at, c.basin_id,
+       TRY_CAST(replace(trim(c.latitude), ',', '.') AS DOUBLE) AS latitude,
+       TRY_CAST(replace(trim(c.longitude), ',', '.') AS DOUBLE) AS longitude
+FROM ({_clean_sql()}) c JOIN basin_catalog b ON b.basin_id = c.basin_id
+WHERE regexp_matches(replace(trim(c.latitude), ',', '.'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+  AND regexp_matches(replace(trim(c.longitude), ',', '.'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+  AND (TRY_CAST(replace(trim(c.latitude), ',', '.') AS DOUBLE) < b.lat_min
+    OR TRY_CAST(replace(trim(c.latitude), ',', '.') AS DOUBLE) > b.lat_max
+    OR TRY_CAST(replace(trim(c.longitude), ',', '.') AS DOUBLE) < b.lon_min
+    OR TRY_CAST(replace(trim(c.longitude), ',', '.') AS DOUBLE) > b.lon_max)
+"""
+
+OUT_OF_INTERVAL_ROWS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT object_key, row_number, landed_at, observed_on,
+         TRY_CAST(regexp_extract(object_key, 'report_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS interval_start,
+         TRY_CAST(regexp_extract(object_key, '_to_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS interval_end
+  FROM ({_clean_sql()}) WHERE observed_on IS NOT NULL
+)
+SELECT object_key, row_number, landed_at, observed_on, interval_start, interval_end,
+       CAST(CASE WHEN observed_on > interval_end THEN observed_on - interval_end
+                 ELSE observed_on - interval_start END AS INTEGER) AS days_outside
+FROM c WHERE observed_on < interval_start OR observed_on > interval_end
+"""

@@ -218,3 +218,35 @@ def content_digest(raw: DataFrame) -> DataFrame:
         "sha256", F.sha2(F.col("content"), 256)
     )
 
+
+
+# DuckDB statements of the raw-store summaries, over a view named like the
+# table.
+FETCH_FAILURE_SUMMARY_SQL = """
+SELECT form, CAST(year(landed_at) AS INTEGER) AS year, count(*) AS n_landings,
+       count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE status = 'empty') AS n_empty,
+       count(*) FILTER (WHERE status = 'failed') AS n_failed,
+       (count(*) FILTER (WHERE status = 'failed'))::DOUBLE / count(*) AS failure_rate
+FROM raw_objects GROUP BY ALL
+"""
+
+RAW_INVENTORY_BY_NODE_SQL = """
+SELECT split_part(object_key, '/', 1) AS node, form, count(DISTINCT object_key) AS n_keys,
+       count(*) AS n_landings, count(content) AS n_with_content,
+       coalesce(sum(octet_length(content)), 0) AS stored_bytes, max(landed_at) AS latest_landed_at
+FROM raw_objects GROUP BY ALL
+"""
+
+LATE_LANDINGS_SQL = """
+WITH k AS (
+  SELECT landing_id, object_key, status, landed_at,
+         TRY_CAST(regexp_extract(object_key,
+           'report_[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\\+00:00_to_([0-9]{4}-[0-9]{2}-[0-9]{2}) 00:00:00\\+00:00\\.xlsx$', 1)
+           AS DATE) AS interval_end
+  FROM raw_objects
+)
+SELECT landing_id, object_key, status, interval_end, landed_at,
+       CAST(CAST(landed_at AS DATE) - interval_end AS INTEGER) AS lag_days
+FROM k WHERE interval_end IS NOT NULL AND CAST(landed_at AS DATE) - interval_end > 7
+"""

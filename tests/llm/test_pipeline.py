@@ -16,7 +16,7 @@ def test_each_stage_takes_its_own_documents(spark, tmp_path):
     toxic = [f"{text(30)} {insult} {text(30)}" for _ in range(60)]
     item, passage = text(25), text(60)
     rows = list(enumerate(clean)) + [(1000 + i, t) for i, t in enumerate(toxic)]
-    rows += [(2000, clean[0]), (2001, clean[1] + "."), (2002, clean[0])]
+    rows += [(2000, clean[0]), (2001, clean[1].upper()), (2002, clean[0])]
     rows += [(3000, f"{text(50)} {passage} {text(50)}"), (3001, f"{text(50)} {passage} {text(50)}")]
     rows += [(4000, f"{text(50)} {item.upper()} {text(50)}"), (5000, None), (5001, ""), (None, text(70)), (None, None)]
     rows += [rows[5]]

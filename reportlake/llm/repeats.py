@@ -31,7 +31,8 @@ ANCHOR_BYTES = 40
 HASH_SEED = 11
 # Text looked at together, when choosing anchors and when sorting suffixes.
 BLOCK_BYTES = 1 << 18
-SORT_BYTES = 1 << 21
+SORT_BYTES = 1 << 18
+FIRST_SIGNS = 7
 POSITION_BITS = 20
 
 
@@ -143,44 +144,62 @@ def text_pieces(docs: DataFrame, length: int) -> DataFrame:
 
 
 class SuffixArray:
-    """The suffixes of several pieces of text in order. Every piece ends in a
-    sign of its own, so no common prefix runs past an end."""
+    """The suffixes of several pieces of text in order. A piece's end differs
+    from every other sign, so no common prefix runs past an end."""
 
     def __init__(self, pieces: list[bytes], length: int):
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         self.ends = np.cumsum(sizes + 1) - 1
         self.piece = np.repeat(np.arange(len(pieces)), sizes + 1)
         self.offset = np.arange(len(self.piece)) - np.append(0, self.ends[:-1] + 1)[self.piece]
-        self.signs = np.zeros(len(self.piece), np.int64)
         inside = np.ones(len(self.piece), bool)
         inside[self.ends] = False
-        self.signs[inside] = np.frombuffer(b"".join(pieces), np.uint8)
-        self.signs[self.ends] = 256 + np.arange(len(pieces))
-        # Ranks by the first 3, 6, 12, ... signs.
-        self.ranks: list[tuple[int, np.ndarray]] = []
-        padded = np.append(self.signs, [0, 0])
-        width, key = 3, padded[:-2] << 42 | padded[1:-1] << 21 | padded[2:]
-        while True:
-            order = np.argsort(key)
-            new = np.append(False, key[order][1:] != key[order][:-1])
-            rank = np.empty(len(key), np.int64)
-            rank[order] = np.cumsum(new)
-            self.ranks.append((width, rank))
-            if width > sizes.max():
-                break
-            key = rank << 32 | np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))[: len(rank)]
+        self.signs = np.zeros(len(self.piece), np.int64)
+        self.signs[inside] = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64) + 1
+        # Seven signs of nine bits make the first key.
+        padded = np.append(self.signs, np.zeros(FIRST_SIGNS, np.int64))
+        key = np.zeros(len(self.signs), np.int64)
+        for i in range(FIRST_SIGNS):
+            key = key << 9 | padded[i : i + len(key)]
+        order = np.argsort(key)
+        sorted_key = key[order]
+        # new: no common prefix of the present width with the suffix before.
+        short = (self.ends[self.piece] - np.arange(len(self.piece)) < FIRST_SIGNS)[order]
+        new = np.append(True, sorted_key[1:] != sorted_key[:-1]) | short | np.append(False, short[:-1])
+        places = np.arange(len(order))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.maximum.accumulate(np.where(new, places, 0))
+        width, self.ranks, near = FIRST_SIGNS, [(FIRST_SIGNS, rank)], ~new
+        # The compared width doubles; only suffixes that still tie are sorted again.
+        while len(tied := np.flatnonzero(~new | np.append(~new[1:], False))):
+            at = order[tied]
+            key = rank[at] << 32 | rank[at + width]
+            by_key = np.argsort(key)
+            key, at = key[by_key], at[by_key]
+            order[tied] = at
+            new[tied] = np.append(True, key[1:] != key[:-1])
+            rank = rank.copy()
+            rank[at] = np.maximum.accumulate(np.where(new[tied], tied, 0))
             width *= 2
+            self.ranks.append((width, rank))
+            if width <= length:
+                near = ~new
         # Only suffixes that share a passage with a neighbour matter.
-        prefix = self.common_prefix(order[:-1], order[1:])
-        near = np.append(False, prefix >= length) | np.append(prefix >= length, False)
-        self.order, self.prefix = order[near], np.append(0, prefix)[near]
+        pairs = np.flatnonzero(near)
+        prefix = np.zeros(len(order), np.int64)
+        prefix[pairs] = self.common_prefix(order[pairs - 1], order[pairs])
+        keep = (prefix >= length) | np.append(prefix[1:] >= length, False)
+        self.order, self.prefix = order[keep], prefix[keep]
 
     def common_prefix(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         total = np.zeros(len(a), np.int64)
-        last = len(self.signs) - 1
-        for width, rank in (*reversed(self.ranks), (1, self.signs), (1, self.signs)):
-            x, y = a + total, b + total
-            total += width * ((x <= last) & (y <= last) & (rank[np.minimum(x, last)] == rank[np.minimum(y, last)]))
+        for width, rank in reversed(self.ranks):
+            total += width * (rank[a + total] == rank[b + total])
+        open_ = np.ones(len(a), bool)
+        for _ in range(FIRST_SIGNS - 1):
+            sign = self.signs[a + total]
+            open_ &= (sign == self.signs[b + total]) & (sign > 0)
+            total += open_
         return total
 
     def maximal_repeats(self, length: int) -> Iterator[tuple[int, list[int]]]:
@@ -308,11 +327,13 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
         docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("mark"), docs[text_col].cast("string").alias("text")
     )
     pieces = text_pieces(texts, length)
-    anchors = (
+    # Stored, so that the join below can split anchors that very many pieces share.
+    anchors = stored(
         pieces.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
         .where("n > 1")
-        .select("anchor", "mixed")
+        .select("anchor", "mixed"),
+        "shared-anchors",
     )
     shared = stored(pieces.join(anchors, "anchor"), "shared-pieces")
     # Of equal pieces one is sorted for all.
@@ -334,6 +355,6 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
         .groupBy("id", "mark")
         .agg(F.collect_set(F.struct("from", "size")).alias("spans"))
     )
-    rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("mark"), docs[text_col].cast("string").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("mark"))
     same = rows["id"].eqNullSafe(spans["id"]) & (rows["mark"] == spans["mark"])
-    return rows.join(spans, same, "left").select("row", _without(rows["text"], spans["spans"]).alias("cut"))
+    return rows.join(spans, same, "left").select("row", _without(F.col("row")[text_col].cast("string"), spans["spans"]).alias("cut"))

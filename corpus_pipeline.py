@@ -31,7 +31,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Texts without passages that repeat; documents made of nothing else go."""
     cut = repeats.cut_repeats(docs, length=200).where("cut.n_removed = 0 OR cut.n_removed < cut.n_bytes")
     changed = F.col("cut.n_removed") > 0
-    new = {"text": F.col("cut.text"), "n_chars": F.length("cut.text")}
+    # A cut may split a character; what is left of it can't be read and goes too.
+    text = F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    new = {"text": text, "n_chars": F.length(text)}
     columns = [
         F.when(changed, new[f.name]).otherwise(F.col("row")[f.name]).cast(f.dataType).alias(f.name)
         if f.name in new

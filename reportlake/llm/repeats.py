@@ -17,7 +17,7 @@ each other. Texts shorter than that are kept whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,7 @@ class AnchorFinder:
         return starts, sizes[keep], h[(least[starts] & low).astype(np.int64)]
 
 
-def _text_blocks(texts: list[bytes], length: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+def _text_blocks(texts: Iterable[bytes], length: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
     """Texts in blocks of limited size, as (row, offset, part). A long text is
     cut so that every passage lies within one part."""
     rows: list[int] = []
@@ -120,7 +120,7 @@ def text_pieces(docs: DataFrame, length: int) -> DataFrame:
 
         finder, digest = AnchorFinder(length), xxhash.xxh3_64_intdigest
         for batch in batches:
-            texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch.column("text")]
+            texts = ((t.as_py() or "").encode("utf-8", "replace") for t in batch.column("text"))
             for rows, offsets, parts in _text_blocks(texts, length):
                 joined = b"".join(parts)
                 ends = np.cumsum([len(p) for p in parts])
@@ -289,10 +289,9 @@ def repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
 
 def _without(text: Column, spans: Column) -> Column:
     """A text with its spans (``from``, ``size``, in bytes) cut out: the bytes
-    kept, the same as text without characters that a cut has split, and how
-    many bytes and how many separate runs went."""
+    kept, and how many bytes and how many separate runs went."""
 
-    @F.arrow_udf("kept binary, text string, n_bytes long, n_removed long, n_spans long")
+    @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts, spans):
@@ -309,11 +308,10 @@ def _without(text: Column, spans: Column) -> Column:
                     end = max(end, b)
             kept.append(data[end:])
             rest = b"".join(kept)
-            readable = rest.decode("utf-8", "ignore")
-            out.append((rest, readable, len(data), len(data) - len(rest), runs))
-        kinds = [pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, kinds)]
-        return pa.StructArray.from_arrays(columns, ["kept", "text", "n_bytes", "n_removed", "n_spans"])
+            out.append((rest, len(data), len(data) - len(rest), runs))
+        kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 4, kinds)]
+        return pa.StructArray.from_arrays(columns, ["kept", "n_bytes", "n_removed", "n_spans"])
 
     return cut(text, spans)
 
@@ -321,8 +319,8 @@ def _without(text: Column, spans: Column) -> Column:
 def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` as the struct ``row`` with the struct ``cut``:
     ``kept`` (its UTF-8 bytes without those covered by a passage of ``length``
-    bytes that also starts elsewhere), ``text`` (the same as text), ``n_bytes``,
-    ``n_removed`` and ``n_spans``, the number of separate runs removed."""
+    bytes that also starts elsewhere), ``n_bytes``, ``n_removed`` and
+    ``n_spans``, the number of separate runs removed."""
     texts = docs.select(
         docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("mark"), docs[text_col].cast("string").alias("text")
     )

@@ -26,8 +26,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 NO_RANK = np.iinfo(np.int64).max
 # Words remembered by one task, and characters looked at together.
-KEPT_WORDS = 1_000_000
-BLOCK_CHARS = 4_000_000
+KEPT_WORDS = 400_000
+BLOCK_CHARS = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -128,12 +128,12 @@ class TokenCounter:
         return [n + sum(map(self.known.__getitem__, words)) for n, words in found]
 
 
-def blocks(texts: list[str | None], size: int = BLOCK_CHARS) -> Iterator[list[str]]:
+def blocks(texts: pa.Array, size: int = BLOCK_CHARS) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``size`` characters."""
     block: list[str] = []
     held = 0
     for text in texts:
-        block.append(text or "")
+        block.append(text.as_py() or "")
         held += len(block[-1])
         if held >= size:
             yield block
@@ -152,7 +152,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
         counter = TokenCounter(vocabulary.value)
         for batch in batches:
             yield pa.array(
-                [n for block in blocks(batch.to_pylist()) for n in counter.count(block)], pa.int64()
+                [n for block in blocks(batch) for n in counter.count(block)], pa.int64()
             )
 
     return count(text.cast("string"))

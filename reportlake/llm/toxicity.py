@@ -43,7 +43,7 @@ FIRST_CLEAN = 4000
 # A toxic word has so many uses in toxic texts at least, and is so many times commoner there.
 LEAST_USES = 3
 LEAST_RATIO = 15
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 MILDEST = -10.0
 
 LETTER_BY_LETTER = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
@@ -227,7 +227,7 @@ def _scorer(weights: np.ndarray, bias: float, slope: float, offset: float, spark
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = WordScorer(*model.value)
         for batch in batches:
-            margins = [m for block in blocks(batch.to_pylist()) for m in scorer.margins(block)]
+            margins = [m for block in blocks(batch) for m in scorer.margins(block)]
             z = slope * np.array(margins) + offset
             yield pa.array(1 / (1 + np.exp(-np.clip(z, -700, 700))))
 

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # Spreadsheet day 0 in the 1900 date system, as the portal's workbooks use it.
 SERIAL_EPOCH = "1899-12-30"
-# Serial number of 9999-12-31, the last day a date column can hold.
-MAX_SERIAL_DAY = 2958465
 NBSP = " "
 
 
@@ -29,7 +27,7 @@ def clean_record_id(c: Column | str) -> Column:
     """Digits, optionally followed by ``.0``, as a bigint."""
     t = F.trim(_col(c))
     return F.when(
-        t.rlike(r"^[0-9]+(\.0)?$"), F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("bigint")
+        t.rlike(r"^[0-9]+(\.0)?\z"), F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("bigint")
     )
 
 
@@ -37,7 +35,7 @@ def clean_basin_id(c: Column | str) -> Column:
     """An integer, optionally followed by ``.0``, as an int."""
     t = F.trim(_col(c))
     return F.when(
-        t.rlike(r"^-?[0-9]+(\.0)?$"), F.regexp_extract(t, r"^(-?[0-9]+)", 1).try_cast("int")
+        t.rlike(r"^-?[0-9]+(\.0)?\z"), F.regexp_extract(t, r"^(-?[0-9]+)", 1).try_cast("int")
     )
 
 
@@ -51,9 +49,9 @@ def clean_observed_on(c: Column | str) -> Column:
     """A valid ``d/M/yyyy`` date (one or two digit day and month), a valid
     ``yyyy-MM-dd`` date, or a spreadsheet serial day counted from 1899-12-30."""
     t = F.trim(_col(c))
-    dmy = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-    serial_day = F.when(t.rlike(r"^[0-9]{1,7}$"), t.try_cast("int"))
+    dmy = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+    serial_day = F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("int"))
     return (
         F.when(
             t.rlike(dmy),
@@ -64,7 +62,7 @@ def clean_observed_on(c: Column | str) -> Column:
             _ymd(F.regexp_extract(t, iso, 1), F.regexp_extract(t, iso, 2), F.regexp_extract(t, iso, 3)),
         )
         .when(
-            serial_day <= MAX_SERIAL_DAY,
+            serial_day.isNotNull(),
             F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial_day),
         )
     )
@@ -95,7 +93,7 @@ def clean_project(c: Column | str) -> Column:
     return blank_to_null(F.trim(_col(c)))
 
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def decimal_text(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from reportlake.functions.cells import _col
 ISO_TIMESTAMP = (
     r"^([0-9]{4})-?([0-9]{2})-?([0-9]{2})"
     r"(?:[T ]([0-9]{2})(?::([0-9]{2})(?::([0-9]{2})(\.[0-9]{1,6})?)?)?)?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -30,7 +30,7 @@ def parse_interval(c: Column | str) -> Column:
     """
     t = _col(c)
     ok = t.rlike(ISO_TIMESTAMP) & (
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") | t.rlike(r"^[0-9]{8}([T ]|$|Z|[+-])")
+        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") | t.rlike(r"^[0-9]{8}([T ]|\z|Z|[+-])")
     )
 
     def part(i: int) -> Column:
@@ -121,7 +121,7 @@ KEY_END = r"_to_([0-9]{4}-[0-9]{2}-[0-9]{2})"
 # A scheduled run's key carries midnight UTC times in both bounds.
 SCHEDULED_KEY = (
     r"report_([0-9]{4}-[0-9]{2}-[0-9]{2}) 00:00:00\+00:00_to_"
-    r"([0-9]{4}-[0-9]{2}-[0-9]{2}) 00:00:00\+00:00\.xlsx$"
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2}) 00:00:00\+00:00\.xlsx\z"
 )
 
 

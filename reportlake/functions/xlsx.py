@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -26,12 +29,15 @@ REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 # Built-in number format ids that display a date (ECMA-376 part 1, 18.8.30).
-BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 22}
 # Day zero of spreadsheet serial dates, and of workbooks in the 1904 system.
 EPOCH_1900 = dt.date(1899, 12, 30)
 EPOCH_1904 = dt.date(1904, 1, 1)
-# Upper bound on the unzipped size of one part, against ZIP bombs.
-MAX_PART_BYTES = 2 << 30
+# What damaged, encrypted or unusually compressed files raise while they are read.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ET.ParseError, LookupError, EOFError, OSError, ValueError,
+    OverflowError, RuntimeError, NotImplementedError, struct.error,
+)
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]*)$")
 
@@ -59,10 +65,7 @@ def _is_date_format(code: str) -> bool:
 
 
 def _part(z: zipfile.ZipFile, name: str):
-    info = z.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise WorkbookError(f"part {name} unzips to {info.file_size} bytes")
-    return z.open(info)
+    return z.open(name)
 
 
 def _text_of(el: ET.Element) -> str:
@@ -223,7 +226,7 @@ def workbook_rows(content: bytes, header_row: int = 1) -> Iterator[tuple[str, in
                 yield name, row_number, keys, values
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, OSError, ValueError, UnicodeDecodeError) as e:
+    except UNREADABLE as e:
         raise WorkbookError(f"{type(e).__name__}: {e}") from e
 
 
@@ -253,5 +256,5 @@ def sheet_header(content: bytes, sheet: str, header_row: int = 1) -> list[str] |
         return []
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, OSError, ValueError, UnicodeDecodeError) as e:
+    except UNREADABLE as e:
         raise WorkbookError(f"{type(e).__name__}: {e}") from e

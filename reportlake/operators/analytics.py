@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportlake.session import checked_broadcast
 
 UNIDENTIFIED = "Unidentified"
 STRANDED = ["stranded dead", "stranded alive"]
@@ -136,7 +135,7 @@ def protected_species_monthly(records: DataFrame, taxa: DataFrame) -> DataFrame:
     """Monthly records of protected species per basin, and how many of them
     were found alive (stranded alive or in rehabilitation)."""
     protected = taxa.where(F.col("protected")).select(F.col("species").alias("_sp")).dropDuplicates()
-    kept = records.join(checked_broadcast(protected), F.col("species") == F.col("_sp"), "left_semi")
+    kept = records.join(protected, F.col("species") == F.col("_sp"), "left_semi")
     return kept.groupBy("basin_id", F.trunc("observed_on", "month").alias("month"), "species").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("occurrence").isin(*ALIVE), 1)).alias("n_alive"),
@@ -174,22 +173,24 @@ def basin_month_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def monthly_count_forecast(gold: DataFrame, horizon: int = 3, history_months: int = 24) -> DataFrame:
+def monthly_count_forecast(gold: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast the next ``horizon`` months of record counts per basin and
     form from the Gold monthly history.
 
-    Each (basin, form) series is filled with zero months between its first
-    and last month. A least-squares line over its last ``history_months``
-    months (``regr_slope``/``regr_intercept``, computed as aggregates) gives
-    the trend, and each calendar month's mean ratio to the series mean gives
-    a seasonal factor. Forecasts are never negative.
+    All series end in the last month that any of them has, so every forecast
+    is for the same months. A (basin, form) series is filled with zero months
+    from its first month on. A least-squares line over its whole history
+    (``regr_slope``/``regr_intercept``, computed as aggregates) gives the
+    trend, and each calendar month's mean ratio to the series mean gives a
+    seasonal factor. Forecasts are never negative.
     """
     monthly = (
         gold.where(F.col("basin_id").isNotNull())
         .groupBy("basin_id", "form", "month")
         .agg(F.sum("n_records").alias("n"))
     )
-    span = monthly.groupBy("basin_id", "form").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+    last = monthly.agg(F.max("month").alias("_hi"))
+    span = monthly.groupBy("basin_id", "form").agg(F.min("month").alias("_lo")).join(last, how="cross")
     months = span.select(
         "basin_id", "form", "_hi",
         F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"),
@@ -197,8 +198,7 @@ def monthly_count_forecast(gold: DataFrame, horizon: int = 3, history_months: in
     series = months.join(monthly, ["basin_id", "form", "month"], "left").withColumn(
         "n", F.coalesce("n", F.lit(0)).cast("double")
     ).withColumn("t", F.months_between("month", "_hi").cast("double"))
-    recent = series.where(F.col("t") > -history_months)
-    trend = recent.groupBy("basin_id", "form", "_hi").agg(
+    trend = series.groupBy("basin_id", "form", "_hi").agg(
         F.coalesce(F.regr_slope("n", "t"), F.lit(0.0)).alias("slope"),
         F.coalesce(F.regr_intercept("n", "t"), F.avg("n")).alias("intercept"),
         F.avg("n").alias("level"),

@@ -151,13 +151,12 @@ def schema_drift_report(raw: DataFrame, forms: DataFrame, header_row: int = 1) -
     ``header_found`` is false and the three are NULL. Unreadable files are
     left to :func:`decode_workbooks`, which reports them.
     """
-    from reportlake.session import checked_broadcast
 
     catalog = forms.select("form", "sheet_name", F.col("columns").alias("_expected"))
     landed = raw.where(F.col("content").isNotNull()).select(
         F.col("landing_id").cast("bigint"), "form", "content"
     )
-    probed = landed.join(checked_broadcast(catalog), "form", "left").select(
+    probed = landed.join(catalog, "form", "left").select(
         "landing_id", "form", "_expected",
         _header_udf(header_row)(F.col("content"), F.col("sheet_name")).alias("h"),
     )

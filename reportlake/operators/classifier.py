@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportlake.session import checked_broadcast
 
 UNIDENTIFIED = "Unidentified"
 MIN_WORD = 3
@@ -78,7 +77,7 @@ def suggest_species(model: tuple[DataFrame, DataFrame], records: DataFrame) -> D
     classes, features = model
     feats = record_features(records)
     n_feat = feats.groupBy("form", "record_id").agg(F.count(F.lit(1)).alias("n_feat"))
-    classes = checked_broadcast(classes)
+    classes = classes
     matched = feats.join(features, "feature").groupBy("form", "record_id", "species").agg(
         F.sum("log_count").alias("evidence")
     )

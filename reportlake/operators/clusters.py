@@ -7,24 +7,23 @@ built without listing all pairs of a group:
 * records that share a key are linked to the key's smallest record only (a
   star), which connects the group as fully as every pair would;
 * for stranding events, records are first reduced to distinct sites (day and
-  coordinates) and binned into a grid of small cells. A cell is checked to
-  be narrower than the link distance, so all of its sites on one day, and on
-  two successive days, are linked as a star. Distances are computed only
-  between sites of different nearby cells.
+  coordinates) and placed in cells so small that all sites of a cell are near
+  each other. Distances are computed only between sites of neighbouring cells,
+  and one link is kept for each pair of cells.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reportlake.functions.cells import decimal_text, parse_coordinate
 from reportlake.operators import silver as silver_ops
 from reportlake.operators.graph import component_sizes, connected_components
-from reportlake.session import checked_broadcast
+from reportlake.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_KM / 360.0
@@ -70,12 +69,6 @@ def record_identity_clusters(rows: DataFrame, taxa: DataFrame) -> DataFrame:
 
 # Stranding events -----------------------------------------------------------------
 
-# Cell side: tight cells must be provably narrower than the link distance.
-CELL_KM = 0.95
-# Low bits of a record node id that hold the form's number.
-FORM_BITS = 10
-
-
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in km on a sphere of radius 6371.0 km."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
@@ -84,98 +77,63 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def _band_scale(cy: Column) -> Column:
-    """km per degree of longitude used for the cells of latitude band ``cy``:
-    that of the band's edge nearest the pole, so cells are never wider than
-    CELL_KM anywhere in the band."""
-    lo = cy * F.lit(CELL_KM / KM_PER_DEGREE)
-    hi = (cy + 1) * F.lit(CELL_KM / KM_PER_DEGREE)
-    polar = F.greatest(F.abs(lo), F.abs(hi))
-    return F.lit(KM_PER_DEGREE) * F.greatest(F.cos(F.radians(F.least(polar, F.lit(90.0)))), F.lit(1e-9))
-
-
-def _cell_y(lat: Column) -> Column:
-    return F.floor(lat * F.lit(KM_PER_DEGREE / CELL_KM))
-
-
-def _cell_x(lon: Column, cy: Column) -> Column:
-    return F.floor(lon * _band_scale(cy) / F.lit(CELL_KM))
-
-
 def event_links(sites: DataFrame, max_km: float, max_days: int) -> DataFrame:
     """Links between sites (``site``, ``day``, ``lat``, ``lon``) at most
     ``max_km`` apart and ``max_days`` apart, as edges (u, v) of site ids;
     together with :func:`connected_components` they give the same
-    components as comparing every pair."""
-    cells = sites.select(
-        "site", "day", "lat", "lon",
-        _cell_y(F.col("lat")).alias("cy"),
-    ).withColumn("cx", _cell_x(F.col("lon"), F.col("cy")))
-
-    # Same cell, same day or within max_days: one star per (cell, day window)
-    # when the cell's sites are provably close, which holds wherever cells are
-    # narrower than the link distance (checked, not assumed).
-    box = cells.groupBy("cy", "cx").agg(
-        (F.max("lat") - F.min("lat")).alias("dlat"), (F.max("lon") - F.min("lon")).alias("dlon"),
-        F.max(F.abs("lat")).alias("alat"), F.min(F.abs("lat")).alias("blat"),
-    )
-    # Any two points of a lat/lon box are joined by a path along a parallel
-    # and a meridian; the great circle is no longer than that path.
-    bound = F.lit(KM_PER_DEGREE) * (
-        F.col("dlat") + F.col("dlon") * F.cos(F.radians(F.col("blat")))
-    )
-    tight = box.where(bound <= F.lit(max_km)).select("cy", "cx")
-    in_tight = cells.join(tight, ["cy", "cx"], "left_semi")
-    day_groups = in_tight.groupBy("cy", "cx", "day").agg(F.min("site").alias("rep"))
-    star = _star_edges(in_tight, ["cy", "cx", "day"], "site")
-    nxt = day_groups.select(
-        "cy", "cx", (F.col("day") - F.lit(1)).alias("day"), F.col("rep").alias("rep2")
+    components as comparing every pair.
+
+    Sites are placed in cubic cells of the space that the globe lies in, so
+    the poles and longitude 180 are places like any other. A cell's diagonal is
+    the straight line of ``max_km``: sites of one cell are near each other
+    without comparison, and near sites are at most two cells apart.
+    """
+    reach = 2 * EARTH_RADIUS_KM * math.sin(min(max_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    side = reach / math.sqrt(3) * (1 - 1e-9)
+    lat, lon = F.radians("lat"), F.radians("lon")
+    axes = {
+        "cx": F.cos(lat) * F.cos(lon),
+        "cy": F.cos(lat) * F.sin(lon),
+        "cz": F.sin(lat),
+    }
+    cell = [*axes, "day"]
+    placed = sites.select(
+        "site", "lat", "lon", "day", *[F.floor(v * F.lit(EARTH_RADIUS_KM / side)).alias(k) for k, v in axes.items()]
     )
-    chain = day_groups.join(nxt, ["cy", "cx", "day"]) if max_days >= 1 else None
-    links = star
-    if chain is not None:
-        links = links.unionByName(chain.select(F.col("rep").alias("u"), F.col("rep2").alias("v")))
-        for gap in range(2, max_days + 1):
-            later = day_groups.select("cy", "cx", (F.col("day") - F.lit(gap)).alias("day"), F.col("rep").alias("rep2"))
-            links = links.unionByName(
-                day_groups.join(later, ["cy", "cx", "day"]).select(F.col("rep").alias("u"), F.col("rep2").alias("v"))
-            )
-
-    # Every other candidate pair: sites of the same cell that is not tight,
-    # and sites of different nearby cells. Each site probes the cells a
-    # circle of max_km around it can touch, on the days within max_days; a
-    # pair is kept once (smaller site first) and only when its distance
-    # qualifies.
-    reach_y = math.ceil(max_km / CELL_KM)
-    dlon_deg = F.lit(max_km) / (F.lit(KM_PER_DEGREE) * F.greatest(
-        F.cos(F.radians(F.least(F.abs(F.col("lat")) + F.lit((max_km + CELL_KM) / KM_PER_DEGREE), F.lit(90.0)))),
-        F.lit(1e-9),
-    ))
-    probe = cells.select(
-        F.col("site").alias("s1"), F.col("day").alias("d1"), F.col("lat").alias("lat1"),
-        F.col("lon").alias("lon1"), F.col("cy").alias("cy1"), F.col("cx").alias("cx1"),
-        dlon_deg.alias("dlon"),
-        F.explode(F.sequence(F.col("cy") - reach_y, F.col("cy") + reach_y)).alias("cy"),
-    ).select(
-        "*",
-        F.explode(F.sequence(
-            _cell_x(F.col("lon1") - F.col("dlon"), F.col("cy")),
-            _cell_x(F.col("lon1") + F.col("dlon"), F.col("cy")),
-        )).alias("cx"),
-        F.explode(F.sequence(F.col("d1") - max_days, F.col("d1") + max_days)).alias("day"),
+    groups = placed.groupBy(*cell).agg(F.min("site").alias("rep"))
+
+    # Each pair of cells is looked at from one side: from the earlier day, or
+    # on the same day from the cell of lower coordinates.
+    steps = [
+        (x, y, z, d)
+        for x, y, z in itertools.product(range(-2, 3), repeat=3)
+        for d in range(max_days + 1)
+        if d > 0 or (x, y, z) > (0, 0, 0)
+    ]
+    step = F.explode(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip("xyzd", s)]) for s in steps])).alias("s")
+    near = groups.select(F.struct(*cell).alias("a"), F.col("rep").alias("rep_a"), step).select(
+        "a", "rep_a",
+        (F.col("a.cx") + F.col("s.x")).alias("cx"), (F.col("a.cy") + F.col("s.y")).alias("cy"),
+        (F.col("a.cz") + F.col("s.z")).alias("cz"), F.date_add("a.day", F.col("s.d")).alias("day"),
     )
-    # Only cells at or after the site's own cell (in (cy, cx) order) are
-    # probed, so each pair of cells is compared from one side only.
-    later_cell = (F.col("cy") > F.col("cy1")) | ((F.col("cy") == F.col("cy1")) & (F.col("cx") >= F.col("cx1")))
-    tight_flag = tight.withColumn("tight", F.lit(True))
-    same_cell = (F.col("cy") == F.col("cy1")) & (F.col("cx") == F.col("cx1"))
-    pairs = probe.where(later_cell).join(cells, ["cy", "cx", "day"]).join(
-        tight_flag, ["cy", "cx"], "left"
-    ).where(
-        (~same_cell | ((F.col("s1") < F.col("site")) & F.col("tight").isNull()))
-        & (haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat"), F.col("lon")) <= F.lit(max_km))
+    # Only cells that the surface passes through can hold sites.
+    height = F.sqrt(sum(F.pow(F.col(c) + 0.5, F.lit(2.0)) for c in axes)) * side
+    near = near.where(F.abs(height - EARTH_RADIUS_KM) <= side).join(groups, cell)
+    same_place = F.struct(*axes) == F.struct(*[F.col("a")[c].alias(c) for c in axes])
+    stacked = near.where(same_place).select(F.col("rep_a").alias("u"), F.col("rep").alias("v"))
+
+    # One link for each pair of neighbouring cells that hold a near pair.
+    first = placed.select(F.struct(*cell).alias("a"), F.col("site").alias("s1"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
+    across = (
+        near.where(~same_place)
+        .join(first, "a")
+        .join(placed, cell)
+        .where(haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat"), F.col("lon")) <= F.lit(max_km))
+        .groupBy("a", *cell)
+        .agg(F.min(F.struct("s1", "site")).alias("pair"))
+        .select(F.col("pair.s1").alias("u"), F.col("pair.site").alias("v"))
     )
-    return links.unionByName(pairs.select(F.col("s1").alias("u"), F.col("site").alias("v")))
+    return _star_edges(placed, cell, "site").unionByName(stacked).unionByName(across)
 
 
 def stranding_event_clusters(
@@ -188,31 +146,23 @@ def stranding_event_clusters(
     records = silver_ops.build_silver(silver_ops.clean_rows(rows, taxa), extra=["latitude", "longitude"]).select(
         "form", "record_id", F.col("observed_on").alias("day"),
         parse_coordinate("latitude").alias("lat"), parse_coordinate("longitude").alias("lon"),
-    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.abs("lat") <= 90))
+    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
     # A record is a node ordered by (record_id, form): the component minimum
     # then carries the smallest record id.
-    forms = records.select("form").distinct()
-    # The forms are a handful of catalog values; a single-partition window
-    # numbers them.
-    form_index = checked_broadcast(
-        forms.select("form", F.dense_rank().over(Window.orderBy("form")).cast("long").alias("fi"))
-    )
-    if form_index.count() >= 2**FORM_BITS:
-        raise ValueError(f"more than {2**FORM_BITS - 1} forms")
-    nodes = records.join(form_index, "form").select(
-        "*", (F.shiftleft(F.col("record_id"), FORM_BITS) + F.col("fi")).alias("node")
-    )
+    # Stored, since several links start from the same records.
+    ensure_checkpoint_dir(rows.sparkSession)
+    nodes = records.withColumn("node", F.struct("record_id", "form")).checkpoint()
     # Records at the same day and place are one site.
     site_key = ["day", "lat", "lon"]
-    site_of = nodes.groupBy(*site_key).agg(F.min("node").alias("site"))
+    site_of = nodes.groupBy(*site_key).agg(F.min("node").alias("site")).checkpoint()
     members = nodes.join(site_of, site_key)
     record_edges = members.where(F.col("node") != F.col("site")).select(
         F.col("node").alias("u"), F.col("site").alias("v")
     )
-    edges = record_edges.unionByName(event_links(site_of, max_km, max_days))
+    edges = record_edges.unionByName(event_links(site_of, max_km, max_days)).checkpoint()
     labels = component_sizes(connected_components(edges))
     return labels.join(nodes.select("node", "form", "record_id"), "node").select(
-        "form", "record_id", F.shiftright(F.col("component"), FORM_BITS).alias("event_id"),
+        "form", "record_id", F.col("component.record_id").alias("event_id"),
         F.col("size").alias("event_size"),
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportlake.session import checked_broadcast
 
 GOLD_KEY = ["form", "month", "species", "basin_id"]
 GOLD_COLUMNS = GOLD_KEY + ["n_records", "n_projects", "first_seen", "last_seen"]
@@ -34,8 +33,8 @@ def gold_with_names(gold: DataFrame, basins: DataFrame, taxa: DataFrame) -> Data
     b = basins.select("basin_id", "basin_name").dropDuplicates(["basin_id"])
     t = taxa.select(F.col("species").alias("_sp"), "common_name", "taxon_group").dropDuplicates(["_sp"])
     return (
-        gold.join(checked_broadcast(b), "basin_id", "left")
-        .join(checked_broadcast(t), F.col("species") == F.col("_sp"), "left")
+        gold.join(b, "basin_id", "left")
+        .join(t, F.col("species") == F.col("_sp"), "left")
         .select(*GOLD_KEY, "n_records", "basin_name", "common_name", "taxon_group")
     )
 

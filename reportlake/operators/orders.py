@@ -21,8 +21,8 @@ def order_entries(payload: Column | str) -> Column:
 
     ``from_json`` keeps every entry of a repeated key in document order;
     sorting by key and then by descending position puts each key's last
-    entry first, and entries equal in key to their predecessor are dropped.
-    The work is O(n log n) per payload and needs no shuffle.
+    entry first, and entries equal in key to their predecessor, which the
+    shifted array puts beside them, are dropped. No shuffle is needed.
     """
     c = F.col(payload) if isinstance(payload, str) else payload
     entries = F.map_entries(F.from_json(c, f"map<string,{AMOUNT_TYPE}>"))
@@ -30,9 +30,9 @@ def order_entries(payload: Column | str) -> Column:
         entries, lambda e, i: F.struct(e["key"].alias("key"), (-i).alias("neg_pos"), e["value"].alias("value"))
     )
     ordered = F.array_sort(indexed)
-    return F.filter(
-        ordered, lambda e, i: (i == 0) | (ordered[F.greatest(i - 1, F.lit(0))]["key"] != e["key"])
-    )
+    before = F.concat(F.array(F.lit(None)), ordered)
+    firsts = F.zip_with(ordered, before, lambda e, b: F.when(b.isNull() | (b["key"] != e["key"]), e))
+    return F.filter(firsts, lambda e: e.isNotNull())
 
 
 def explode_order_json(batches: DataFrame, payload: str = "payload") -> DataFrame:
@@ -48,12 +48,13 @@ def explode_order_json(batches: DataFrame, payload: str = "payload") -> DataFram
 
 def batch_totals(batches: DataFrame, payload: str = "payload") -> DataFrame:
     """Per batch row, the sum of its orders (0.00 when none) and their count.
+    An order without an amount counts, and adds nothing.
 
     The sum is taken inside each row's entry array, so no shuffle is needed.
     """
     entries = order_entries(payload)
     total = F.aggregate(
-        entries, F.lit(0).cast(AMOUNT_TYPE), lambda acc, e: (acc + e["value"]).cast(AMOUNT_TYPE)
+        entries, F.lit(0).cast(AMOUNT_TYPE), lambda acc, e: (acc + F.coalesce(e["value"], F.lit(0))).cast(AMOUNT_TYPE)
     )
     return batches.withColumn("total", F.coalesce(total, F.lit(0).cast(AMOUNT_TYPE))).withColumn(
         "n_orders", F.coalesce(F.size(entries), F.lit(0)).cast("bigint")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reportlake.functions.cells import parse_coordinate, species_lookup_key
 from reportlake.functions.dates import key_interval_end, key_interval_start
 from reportlake.operators.silver import VALUE_COLUMNS
-from reportlake.session import checked_broadcast
 
 ROW_IDENTITY = ["object_key", "sheet", "row_number", "landed_at"]
 WORD = r"\p{L}+"
@@ -47,32 +46,30 @@ def out_of_interval_rows(clean: DataFrame) -> DataFrame:
     named by their object key (both ends inside), with the signed distance
     in days from the nearer end."""
     s, e = key_interval_start("object_key"), key_interval_end("object_key")
-    rows = distinct_rows(clean.where(F.col("observed_on").isNotNull())).select(
-        "object_key", "row_number", "landed_at", "observed_on",
-        s.alias("interval_start"), e.alias("interval_end"),
-    )
+    rows = clean.withColumns({"interval_start": s, "interval_end": e})
     days = (
         F.when(F.col("observed_on") > F.col("interval_end"), F.datediff("observed_on", "interval_end"))
         .when(F.col("observed_on") < F.col("interval_start"), F.datediff("observed_on", "interval_start"))
     )
-    return rows.withColumn("days_outside", days.cast("int")).where(F.col("days_outside").isNotNull())
+    outside = rows.withColumn("days_outside", days.cast("int")).where(F.col("days_outside").isNotNull())
+    return distinct_rows(outside).select(
+        "object_key", "row_number", "landed_at", "observed_on", "interval_start", "interval_end", "days_outside"
+    )
 
 
 def records_outside_basin(clean: DataFrame, basins: DataFrame) -> DataFrame:
     """Distinct decoded rows whose point lies outside the box of the catalog
     basin they name (box edges are inside)."""
-    rows = distinct_rows(clean).select(
-        "object_key", "row_number", "landed_at", "basin_id",
-        parse_coordinate("latitude").alias("latitude"),
-        parse_coordinate("longitude").alias("longitude"),
+    rows = clean.withColumns(
+        {"latitude": parse_coordinate("latitude"), "longitude": parse_coordinate("longitude")}
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     boxes = basins.select("basin_id", "lat_min", "lat_max", "lon_min", "lon_max").dropDuplicates(["basin_id"])
-    joined = rows.join(checked_broadcast(boxes), "basin_id")
+    joined = rows.join(boxes, "basin_id")
     outside = (
         (F.col("latitude") < F.col("lat_min")) | (F.col("latitude") > F.col("lat_max"))
         | (F.col("longitude") < F.col("lon_min")) | (F.col("longitude") > F.col("lon_max"))
     )
-    return joined.where(outside).select(
+    return distinct_rows(joined.where(outside)).select(
         "object_key", "row_number", "landed_at", "basin_id", "latitude", "longitude"
     )
 
@@ -85,7 +82,7 @@ def species_name_normalization(rows: DataFrame, taxa: DataFrame, column: str = "
     )
     names = taxa.select(F.lower("species").alias("_k"), F.col("species").alias("canonical")).dropDuplicates(["_k"])
     return counts.join(
-        checked_broadcast(names), species_lookup_key("raw_species") == F.col("_k"), "left"
+        names, species_lookup_key("raw_species") == F.col("_k"), "left"
     ).select("raw_species", "canonical", "n_rows")
 
 
@@ -176,7 +173,7 @@ def stack_form_extracts(rows: DataFrame, forms: DataFrame, cells: list[str]) ->
     broadcast join, so the table is scanned once for all forms.
     """
     catalog = forms.select(F.col("form").alias("_form"), F.col("columns").alias("_columns"))
-    joined = rows.join(checked_broadcast(catalog), F.col("form") == F.col("_form"))
+    joined = rows.join(catalog, F.col("form") == F.col("_form"))
     keep = [F.when(F.array_contains("_columns", F.lit(c)), F.col(c)).alias(c) for c in cells]
     return joined.select(*[c for c in rows.columns if c not in cells], *keep)
 

@@ -15,15 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlake.functions.lists import int_items, is_unfiltered, list_items, parse_int_list, parse_list
-from reportlake.session import checked_broadcast
 
 RECORD_COLUMNS = [
     "node", "form", "record_id", "observed_on", "species",
     "basin_id", "occurrence", "project",
 ]
-# Requests exploded to their months are broadcast when at most this many
-# rows; beyond it the join shuffles both sides on (node, form, month).
-REQUEST_MONTHS_BROADCAST_LIMIT = 2_000_000
 
 
 def form_predicate(form: str | None) -> Column:
@@ -145,7 +141,6 @@ def match_requests(records: DataFrame, requests: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.trunc("date_start", "month"), F.trunc("date_end", "month"), F.expr("INTERVAL 1 MONTH"))),
     )
     r = records.withColumn("month", F.trunc("observed_on", "month"))
-    q = checked_broadcast(q, REQUEST_MONTHS_BROADCAST_LIMIT)
     joined = r.join(q, ["node", "form", "month"], "inner")
     cond = (
         F.col("observed_on").between(F.col("date_start"), F.col("date_end"))

@@ -25,7 +25,6 @@ from reportlake.functions.cells import (
     node_of,
     species_text,
 )
-from reportlake.session import checked_broadcast
 
 LINEAGE = ["object_key", "sheet", "row_number", "landed_at", "form"]
 CELL_COLUMNS = [
@@ -48,7 +47,7 @@ def canonical_species(rows: DataFrame, taxa: DataFrame, column: str = "species")
         F.min("species").alias("_canonical")
     )
     joined = rows.join(
-        checked_broadcast(names), F.lower(F.col(column)) == F.col("_species_key"), "left"
+        names, F.lower(F.col(column)) == F.col("_species_key"), "left"
     )
     return joined.withColumn(column, F.coalesce("_canonical", column)).drop(
         "_species_key", "_canonical"
@@ -174,8 +173,8 @@ def quarantine_bad_rows(clean: DataFrame, taxa: DataFrame, basins: DataFrame) ->
     known_species = taxa.select(F.col("species").alias("_known")).dropDuplicates()
     known_basins = basins.select(F.col("basin_id").alias("_basin")).dropDuplicates()
     flagged = (
-        clean.join(checked_broadcast(known_species), F.col("species") == F.col("_known"), "left")
-        .join(checked_broadcast(known_basins), F.col("basin_id") == F.col("_basin"), "left")
+        clean.join(known_species, F.col("species") == F.col("_known"), "left")
+        .join(known_basins, F.col("basin_id") == F.col("_basin"), "left")
     )
 
     def bad_coordinate(c: str, limit: float) -> F.Column:
@@ -221,7 +220,7 @@ SELECT r.object_key, r.sheet, r.row_number, r.landed_at, r.form,
                          lpad(regexp_extract(trim(r.observed), '^([0-9]{1,2})/', 1), 2, '0') AS DATE)
          WHEN regexp_matches(trim(r.observed), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND substr(trim(r.observed), 1, 4) <> '0000'
            THEN TRY_CAST(trim(r.observed) AS DATE)
-         WHEN regexp_matches(trim(r.observed), '^[0-9]{1,7}$') AND CAST(trim(r.observed) AS INTEGER) <= 2958465
+         WHEN regexp_matches(trim(r.observed), '^-?[0-9]+$')
            THEN CAST(DATE '1899-12-30' + CAST(trim(r.observed) AS INTEGER) AS DATE)
        END AS observed_on,
        coalesce(t.species, s.species_text) AS species,

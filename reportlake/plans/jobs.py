@@ -24,7 +24,8 @@ from reportlake.operators import (
     silver,
     sketches,
 )
-from reportlake.session import read_table
+from reportlake.session import new_work_dir, read_table
+from reportlake.sources.layers import read_layer, with_month
 
 SEARCH_DEFAULTS = dict(
     form="RA",
@@ -57,11 +58,21 @@ def _normalized_requests(spark: SparkSession, root: str) -> DataFrame:
     return requests.normalize_requests(read_table(spark, root, "export_requests"), AS_OF)
 
 
+def _written(df: DataFrame, name: str, *partitions: str) -> DataFrame:
+    """Store a table in a new folder below the shared folder and read it back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # Silver and its searches -------------------------------------------------
 
 def build_silver_records(spark: SparkSession, root: str) -> DataFrame:
-    """Current Silver records, one per (form, record_id)."""
-    return _silver(spark, root).select(*silver.SILVER_COLUMNS)
+    """Current Silver records, one per (form, record_id), as stored by form
+    and month; rejected rows are stored in a quarantine table."""
+    _written(silver.silver_rejects(_clean(spark, root)), "quarantine", "form")
+    records = with_month(_silver(spark, root).select(*silver.SILVER_COLUMNS))
+    return _written(records, "silver", "form", "month").select(*silver.SILVER_COLUMNS)
 
 
 def search_records(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +122,8 @@ def paginate_matches(spark: SparkSession, root: str) -> DataFrame:
 # Gold and reports ---------------------------------------------------------
 
 def build_gold_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return gold.gold_monthly_summary(_records(spark, root)).select(*gold.GOLD_COLUMNS)
+    """The monthly summary, as stored by form and month."""
+    return _written(gold.gold_monthly_summary(_records(spark, root)).select(*gold.GOLD_COLUMNS), "gold", "form", "month")
 
 
 def gold_with_names(spark: SparkSession, root: str) -> DataFrame:
@@ -160,9 +172,11 @@ def monthly_count_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    return silver.quarantine_bad_rows(
+    """Rows that fail validation with their reasons, as stored."""
+    rows = silver.quarantine_bad_rows(
         _clean(spark, root), read_table(spark, root, "taxa"), read_table(spark, root, "basin_catalog")
     )
+    return _written(rows, "bad-rows")
 
 
 # Requests -----------------------------------------------------------------
@@ -380,7 +394,8 @@ def decode_workbooks(spark: SparkSession, root: str) -> DataFrame:
     unreadable file."""
     from reportlake.operators.bronze import decode_workbooks as decode
 
-    return decode(_raw(spark, root))
+    rows = decode(_raw(spark, root))
+    return _written(rows, "bronze", *[c for c in rows.columns if c == "form"])
 
 
 def batch_lakehouse_refresh(spark: SparkSession, root: str) -> DataFrame:

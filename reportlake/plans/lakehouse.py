@@ -7,6 +7,7 @@ Layout below a lake root::
     silver/            current records, partitioned by form and month
     quarantine/        rejected rows with their reason, partitioned by batch_id and form
     gold/              monthly summary, partitioned by form and month
+    touched_months/    per batch, the months that its records were or are in
 
 The batch refresh rebuilds every layer from all its input; running it again
 over the same input writes the same tables. The incremental refresh keeps
@@ -43,7 +44,9 @@ def layer_paths(lake_root: str) -> dict[str, str]:
 def bronze_from_sources(sheet_rows: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bronze rows (the decoded-rows table plus every landed workbook
     decoded) and the error rows of files that could not be read."""
-    decoded = bronze_ops.decode_with_lineage(raw)
+    ensure_checkpoint_dir(raw.sparkSession)
+    # Stored, so that every workbook is decoded once for both tables.
+    decoded = bronze_ops.decode_with_lineage(raw).checkpoint()
     rows = bronze_ops.bronze_rows(decoded, silver_ops.CELL_COLUMNS)
     bronze = sheet_rows.select(*BRONZE_COLUMNS).unionByName(rows.select(*BRONZE_COLUMNS))
     errors = decoded.where(F.col("error").isNotNull()).select("landing_id", "object_key", "form", "landed_at", "error")
@@ -115,7 +118,8 @@ def apply_bronze_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tax
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "form").parquet(paths["quarantine"])
 
-    months = merge_into_silver(spark, silver_ops.valid_rows(clean), paths["silver"])
+    touched = f"{lake_root.rstrip('/')}/touched_months/{int(batch_id)}"
+    months = merge_into_silver(spark, silver_ops.valid_rows(clean), paths["silver"], touched)
     rebuilt = read_layer(spark, paths["silver"]).join(months, SILVER_PARTITIONS, "left_semi")
     gold = gold_ops.gold_monthly_summary(rebuilt.drop("month"))
     write_layer(gold.select(*gold_ops.GOLD_COLUMNS), paths["gold"], GOLD_PARTITIONS, months)
@@ -124,7 +128,9 @@ def apply_bronze_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tax
 SILVER_STORED_COLUMNS = silver_ops.SILVER_COLUMNS + ["object_key", "row_number", "month"]
 
 
-def merge_into_silver(spark: SparkSession, candidates: DataFrame, silver_path: str) -> DataFrame:
+def merge_into_silver(
+    spark: SparkSession, candidates: DataFrame, silver_path: str, touched_path: str | None = None
+) -> DataFrame:
     """Merge valid cleaned rows into the Silver table stored at
     ``silver_path`` (partitioned by form and month), in place, and return
     the months rebuilt (checkpointed, one row per form and month).
@@ -134,6 +140,10 @@ def merge_into_silver(spark: SparkSession, candidates: DataFrame, silver_path: s
     (:func:`silver.merge_latest`). Only the months the touched records were
     in before or are in now are rewritten; every other partition is left
     alone.
+
+    The months are added to the list at ``touched_path`` before Silver
+    changes. A batch that is replayed after a stop reads that list too, so it
+    still knows the months its records have already left.
     """
     ensure_checkpoint_dir(spark)
     current = _stored_or_empty(spark, silver_path)
@@ -143,11 +153,16 @@ def merge_into_silver(spark: SparkSession, candidates: DataFrame, silver_path: s
     fresh = with_month(silver_ops.merge_latest(current.drop("month"), candidates)).select(*SILVER_STORED_COLUMNS)
     touched = candidates.select("form", "record_id").distinct()
     before = current.join(touched, ["form", "record_id"], "left_semi")
-    months = before.select(*SILVER_PARTITIONS).union(fresh.select(*SILVER_PARTITIONS)).distinct()
-    kept = current.join(months, SILVER_PARTITIONS, "left_semi").join(touched, ["form", "record_id"], "left_anti")
+    months = before.select(*SILVER_PARTITIONS).union(fresh.select(*SILVER_PARTITIONS))
+    listed = _stored_or_empty(spark, touched_path) if touched_path else None
+    if listed is not None:
+        months = months.union(listed.select(*SILVER_PARTITIONS))
     # Materialise before writing: the rebuilt months are read from the same
     # Silver files that the write replaces.
-    months = months.checkpoint()
+    months = months.distinct().checkpoint()
+    if touched_path:
+        months.write.mode("append").parquet(touched_path)
+    kept = current.join(months, SILVER_PARTITIONS, "left_semi").join(touched, ["form", "record_id"], "left_anti")
     rebuilt = kept.unionByName(fresh).checkpoint()
     write_layer(rebuilt, silver_path, SILVER_PARTITIONS, months)
     return months

@@ -1,16 +1,10 @@
-"""Session helpers shared by the jobs: table loading, scratch folders and
-size-checked broadcasts."""
+"""Session helpers shared by the jobs: table loading and scratch folders."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Catalog tables (forms, basins, taxa) are small dimension tables. A side is
-# broadcast only after a bounded count shows it is below this many rows.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,17 +12,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it holds at most ``max_rows``
-    rows, else unchanged so that the planner picks a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reportlake.operators import classifier
 from reportlake.plans import jobs
-from conftest import duckdb_rows
+from rowcompare import duckdb_rows
 
 
 def test_held_out_accuracy_on_planted_signal(spark):

@@ -6,7 +6,7 @@ import pytest
 from reportlake.operators import silver as silver_ops
 from reportlake.plans import jobs
 
-from conftest import duckdb_rows
+from rowcompare import duckdb_rows
 
 
 def _components(nodes_pairs):

@@ -3,7 +3,7 @@ import pytest
 from reportlake.operators import silver as silver_ops
 from reportlake.plans import jobs
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 
 @pytest.mark.parametrize("root_name", ["sf001", "odd"])

@@ -13,7 +13,7 @@ from reportlake.session import new_work_dir
 from reportlake.sources import raw_store, report_files
 from reportlake.sources.layers import read_layer, write_layer
 
-from conftest import duckdb_rows
+from rowcompare import duckdb_rows
 
 
 def _raw_rows(root):

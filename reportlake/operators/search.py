@@ -2,7 +2,8 @@
 
 A report request filters by form, an inclusive date range, a species list, a
 basin list, an occurrence and a project. The single-request filters compile
-to one ``where`` that Spark pushes into the Parquet scan. ``match_requests``
+to one ``where``; over stored Silver it reaches the Parquet scan, over decoded
+rows it applies once the current records are known. ``match_requests``
 answers a whole table of requests in one pass: a range join made an
 equi-join on (node, form, month) so that no nested-loop join is needed.
 """

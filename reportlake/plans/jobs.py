@@ -59,9 +59,12 @@ def _normalized_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _written(df: DataFrame, name: str, *partitions: str) -> DataFrame:
-    """Store a table in a new folder below the shared folder and read it back."""
+    """Store a table in a new folder below the shared folder and read it back.
+    Rows of a partition are gathered first, so that it gets few files; Spark
+    splits the large ones."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.partitionBy(*partitions).parquet(path)
+    arranged = df.hint("rebalance", *[F.col(c) for c in partitions]) if partitions else df
+    arranged.write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -7,6 +7,7 @@ Layout below a lake root::
     silver/            current records, partitioned by form and month
     quarantine/        rejected rows with their reason, partitioned by batch_id and form
     gold/              monthly summary, partitioned by form and month
+    silver-rebuild/    the months that a merge is about to write, kept until it has
     touched_months/    per batch, the months that its records were or are in
 
 The batch refresh rebuilds every layer from all its input; running it again
@@ -144,8 +145,13 @@ def merge_into_silver(
     The months are added to the list at ``touched_path`` before Silver
     changes. A batch that is replayed after a stop reads that list too, so it
     still knows the months its records have already left.
+
+    The rebuilt months are stored whole beside the table before they replace
+    its partitions. A merge that stops in between is finished by the next one,
+    so no record is lost. A table has one writer at a time.
     """
     ensure_checkpoint_dir(spark)
+    finish_rebuild(spark, silver_path)
     current = _stored_or_empty(spark, silver_path)
     if current is None:
         current = spark.createDataFrame([], with_month(silver_ops.merge_latest(candidates, candidates)).schema)
@@ -163,11 +169,31 @@ def merge_into_silver(
     if touched_path:
         months.write.mode("append").parquet(touched_path)
     kept = current.join(months, SILVER_PARTITIONS, "left_semi").join(touched, ["form", "record_id"], "left_anti")
-    rebuilt = kept.unionByName(fresh).checkpoint()
-    write_layer(rebuilt, silver_path, SILVER_PARTITIONS, months)
+    rebuild = _rebuild_path(silver_path)
+    months.write.mode("overwrite").parquet(f"{rebuild}/months")
+    kept.unionByName(fresh).write.mode("overwrite").parquet(f"{rebuild}/records")
+    finish_rebuild(spark, silver_path)
     return months
 
 
+def _rebuild_path(silver_path: str) -> str:
+    return f"{silver_path.rstrip('/')}-rebuild"
+
+
+def finish_rebuild(spark: SparkSession, silver_path: str) -> None:
+    """Put the months that a merge has stored beside the Silver table in place,
+    unless that has been done."""
+    rebuild = _rebuild_path(silver_path)
+    applied = f"{rebuild}/records/_APPLIED"
+    if not _exists(spark, f"{rebuild}/records/_SUCCESS") or _exists(spark, applied):
+        return
+    months = spark.read.parquet(f"{rebuild}/months")
+    write_layer(spark.read.parquet(f"{rebuild}/records"), silver_path, SILVER_PARTITIONS, months)
+    # The mark goes with the folder when the next merge replaces it.
+    path, fs = _hadoop_path(spark, applied)
+    fs.createNewFile(path)
+
+
 def _stored_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
     """The layer stored at ``path``, or None when nothing holding rows has
     been stored there yet (no folder, or a folder of an empty write)."""
@@ -179,10 +205,13 @@ def _stored_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, path)
     return fs.exists(hpath)
 
 

@@ -60,9 +60,10 @@ def clear_partitions(
     """Empty the named partitions of the Parquet table at ``path``."""
     table = f"reportlake_layer_{uuid.uuid4().hex}"
     empty = f"reportlake_empty_{uuid.uuid4().hex}"
-    data_columns = [c for c in columns if c not in partition_by]
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     try:
+        # In the order of the stored files, which rows are inserted by.
+        data_columns = [c for c in spark.table(table).columns if c in columns and c not in partition_by]
         schema = spark.table(table).select(*data_columns).schema
         spark.createDataFrame([], schema).createOrReplaceTempView(empty)
         cols = ", ".join(f"`{c}`" for c in data_columns)

@@ -88,15 +88,41 @@ def test_events_across_the_date_line_and_at_a_pole(spark):
     assert got == {1: 1, 2: 1, 3: 3, 4: 3, 2**53 + 1: 2**53 + 1, 2**53 + 2: 2**53 + 1}
 
 
+def _one_record(spark, record_id, observed, landed):
+    """A batch of one made-up record."""
+    cells_ = {c: None for c in lakehouse.BRONZE_COLUMNS} | {
+        "object_key": "n00/ra/report_x.xlsx", "sheet": "Records", "form": "RA", "record_id": record_id,
+        "observed": observed, "species": "X", "basin": "1",
+    }
+    frame = spark.range(1).select(*[F.lit(v).cast("string").alias(k) for k, v in cells_.items()])
+    return frame.withColumn("landed_at", F.lit(landed).cast("timestamp_ntz")).withColumn("row_number", F.lit(2).cast("long"))
+
+
+def test_merge_stopped_while_replacing_months_loses_no_record(spark, tmp_path, monkeypatch):
+    taxa = spark.createDataFrame([("X", False)], "species string, protected boolean")
+    silver = str(tmp_path / "silver")
+    first = _one_record(spark, "1", "05/01/2021", "2021-02-01 00:00:00")
+    lakehouse.store_silver(spark, first, taxa, silver)
+    write = lakehouse.write_layer
+
+    def stops_with_partitions_gone(df, path, partition_by, rebuilt):
+        write(df.limit(0), path, partition_by, rebuilt)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(lakehouse, "write_layer", stops_with_partitions_gone)
+    second = _one_record(spark, "2", "06/01/2021", "2021-03-01 00:00:00")
+    with pytest.raises(RuntimeError, match="stopped"):
+        lakehouse.upsert_silver(spark, second, taxa, silver)
+    monkeypatch.setattr(lakehouse, "write_layer", write)
+    for _ in range(2):
+        got = lakehouse.upsert_silver(spark, second, taxa, silver)
+        assert sorted(r["record_id"] for r in got.collect()) == [1, 2]
+
+
 def test_replayed_batch_after_a_stop_gives_the_batch_result(spark, tmp_path, monkeypatch):
     def batch(observed, landed):
-        # One made-up record, whose day is corrected later.
-        cells_ = {c: None for c in lakehouse.BRONZE_COLUMNS} | {
-            "object_key": "n00/ra/report_x.xlsx", "sheet": "Records", "form": "RA", "record_id": "7",
-            "observed": observed, "species": "X", "basin": "1",
-        }
-        frame = spark.range(1).select(*[F.lit(v).cast("string").alias(k) for k, v in cells_.items()])
-        return frame.withColumn("landed_at", F.lit(landed).cast("timestamp_ntz")).withColumn("row_number", F.lit(2).cast("long"))
+        # The day of the record is corrected later.
+        return _one_record(spark, "7", observed, landed)
 
     taxa = spark.createDataFrame([("X", False)], "species string, protected boolean")
     lake = str(tmp_path / "lake")

@@ -160,15 +160,20 @@ def monthly_keys(planned: DataFrame) -> DataFrame:
 
 def planned_exports(raw: DataFrame, forms: DataFrame, start: str, as_of: str) -> DataFrame:
     """Every (node, active form, closed month) a complete raw store holds.
+    Nodes are the first path segments of the landed keys."""
+    return planned_months(raw.select(node_of("object_key").alias("node")), forms, start, as_of)
 
-    Nodes are the first path segments of the landed keys. The active forms
-    come from the catalog as one scalar array, so no join is needed to pair
-    them with the nodes.
+
+def planned_months(nodes: DataFrame, forms: DataFrame, start: str, as_of: str) -> DataFrame:
+    """Every (node, active form, closed month) of the given nodes.
+
+    The active forms come from the catalog as one scalar array, so no join is
+    needed to pair them with the nodes.
     """
     active = forms.where(F.col("active")).select(F.collect_set(F.upper(F.trim("form")))).scalar()
-    nodes = raw.select(node_of("object_key").alias("node")).distinct()
     return (
-        nodes.select("node", F.explode(active).alias("form"))
+        nodes.select("node").distinct()
+        .select("node", F.explode(active).alias("form"))
         .select("node", "form", F.explode(month_sequence(start, as_of)).alias("interval_start"))
         .withColumn("interval_end", F.add_months("interval_start", 1))
     )

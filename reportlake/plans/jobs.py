@@ -25,7 +25,7 @@ from reportlake.operators import (
     sketches,
 )
 from reportlake.session import new_work_dir, read_table
-from reportlake.sources.layers import read_layer, with_month
+from reportlake.sources.layers import arranged, with_month
 
 SEARCH_DEFAULTS = dict(
     form="RA",
@@ -59,12 +59,9 @@ def _normalized_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _written(df: DataFrame, name: str, *partitions: str) -> DataFrame:
-    """Store a table in a new folder below the shared folder and read it back.
-    Rows of a partition are gathered first, so that it gets few files; Spark
-    splits the large ones."""
+    """Store a table in a new folder below the shared folder and read it back."""
     path = new_work_dir(df.sparkSession, name)
-    arranged = df.hint("rebalance", *[F.col(c) for c in partitions]) if partitions else df
-    arranged.write.partitionBy(*partitions).parquet(path)
+    arranged(df, list(partitions)).write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -455,10 +452,22 @@ def write_layer_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_lakehouse_sql(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per form in each layer, asked in SQL over the layer views."""
+    """Rows per form in each stored layer, asked in SQL."""
+    from reportlake.plans.lakehouse import refresh_batch
     from reportlake.plans.sql_views import LAYER_COUNTS_SQL, query_lakehouse
 
-    return query_lakehouse(spark, root, LAYER_COUNTS_SQL)
+    lake, raw_objects = new_work_dir(spark, "lake"), _raw(spark, root)
+    refresh_batch(spark, read_table(spark, root, "sheet_rows"), raw_objects, read_table(spark, root, "taxa"), lake)
+    return query_lakehouse(spark, lake, raw_objects, LAYER_COUNTS_SQL)
+
+
+def search_stored_silver(spark: SparkSession, root: str) -> DataFrame:
+    """A search answered from the Silver table that a refresh has stored."""
+    from reportlake.plans.lakehouse import layer_paths, refresh_batch, search_stored
+
+    lake = new_work_dir(spark, "lake")
+    refresh_batch(spark, read_table(spark, root, "sheet_rows"), _raw(spark, root), read_table(spark, root, "taxa"), lake)
+    return search_stored(spark, layer_paths(lake)["silver"], "2024-01-01", "2024-12-31", basins="5,6,7", form="RA")
 
 
 def record_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

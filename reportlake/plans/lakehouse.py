@@ -21,15 +21,18 @@ months those records were in before or are in now.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportlake.operators import bronze as bronze_ops
 from reportlake.operators import gold as gold_ops
+from reportlake.operators import search as search_ops
 from reportlake.operators import silver as silver_ops
 from reportlake.session import ensure_checkpoint_dir
-from reportlake.sources.layers import read_layer, with_month, write_layer
+from reportlake.sources.layers import arranged, read_layer, with_month, write_layer
 
 BATCH_REBUILD = -1
 SILVER_PARTITIONS = ["form", "month"]
@@ -42,20 +45,21 @@ def layer_paths(lake_root: str) -> dict[str, str]:
     return {name: f"{root}/{name}" for name in ("bronze", "bronze_errors", "silver", "quarantine", "gold")}
 
 
-def bronze_from_sources(sheet_rows: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bronze rows (the decoded-rows table plus every landed workbook
-    decoded) and the error rows of files that could not be read."""
+def bronze_from_sources(sheet_rows: DataFrame | None, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bronze rows (the decoded-rows table, if there is one, plus every landed
+    workbook decoded) and the error rows of files that could not be read."""
     ensure_checkpoint_dir(raw.sparkSession)
     # Stored, so that every workbook is decoded once for both tables.
     decoded = bronze_ops.decode_with_lineage(raw).checkpoint()
-    rows = bronze_ops.bronze_rows(decoded, silver_ops.CELL_COLUMNS)
-    bronze = sheet_rows.select(*BRONZE_COLUMNS).unionByName(rows.select(*BRONZE_COLUMNS))
+    bronze = bronze_ops.bronze_rows(decoded, silver_ops.CELL_COLUMNS).select(*BRONZE_COLUMNS)
+    if sheet_rows is not None:
+        bronze = sheet_rows.select(*BRONZE_COLUMNS).unionByName(bronze)
     errors = decoded.where(F.col("error").isNotNull()).select("landing_id", "object_key", "form", "landed_at", "error")
     return bronze, errors
 
 
 def refresh_batch(
-    spark: SparkSession, sheet_rows: DataFrame, raw: DataFrame, taxa: DataFrame, lake_root: str
+    spark: SparkSession, sheet_rows: DataFrame | None, raw: DataFrame, taxa: DataFrame, lake_root: str
 ) -> DataFrame:
     """Rebuild Bronze, Silver, quarantine and Gold under ``lake_root`` from
     all input, and return Gold as stored.
@@ -76,14 +80,26 @@ def refresh_batch(
         "overwrite"
     ).partitionBy("batch_id", "form").parquet(paths["quarantine"])
     silver = with_month(silver_ops.build_silver(clean, lineage=True))
-    silver.write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(paths["silver"])
+    arranged(silver, SILVER_PARTITIONS).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(paths["silver"])
 
     records = read_layer(spark, paths["silver"])
     gold = gold_ops.gold_monthly_summary(records.drop("month", "object_key", "row_number"))
-    gold.write.mode("overwrite").partitionBy(*GOLD_PARTITIONS).parquet(paths["gold"])
+    arranged(gold, GOLD_PARTITIONS).write.mode("overwrite").partitionBy(*GOLD_PARTITIONS).parquet(paths["gold"])
     return read_layer(spark, paths["gold"]).select(*gold_ops.GOLD_COLUMNS)
 
 
+def search_stored(
+    spark: SparkSession, silver_path: str, date_start: dt.date | str, date_end: dt.date | str, **filters: str
+) -> DataFrame:
+    """Answer a report search (see :func:`search.search_records`) from the
+    stored Silver table. Only the partitions of the form and of the months
+    between the two dates are read."""
+    first, last = (F.lit(str(d)).cast("date") for d in (date_start, date_end))
+    months = read_layer(spark, silver_path).where(F.col("month").between(F.trunc(first, "month"), last))
+    found = search_ops.search_records(months, date_start, date_end, **filters)
+    return found.select(*search_ops.RECORD_COLUMNS)
+
+
 # Incremental refresh ------------------------------------------------------
 
 def _bronze_stream_from_raw(raw_stream: DataFrame) -> DataFrame:
@@ -171,7 +187,7 @@ def merge_into_silver(
     kept = current.join(months, SILVER_PARTITIONS, "left_semi").join(touched, ["form", "record_id"], "left_anti")
     rebuild = _rebuild_path(silver_path)
     months.write.mode("overwrite").parquet(f"{rebuild}/months")
-    kept.unionByName(fresh).write.mode("overwrite").parquet(f"{rebuild}/records")
+    arranged(kept.unionByName(fresh), SILVER_PARTITIONS).write.mode("overwrite").parquet(f"{rebuild}/records")
     finish_rebuild(spark, silver_path)
     return months
 
@@ -253,7 +269,7 @@ def store_silver(spark: SparkSession, rows: DataFrame, taxa: DataFrame, silver_p
     """Build Silver (with lineage) from Bronze rows and store it at
     ``silver_path``, partitioned by form and month, replacing what is there."""
     silver = with_month(silver_ops.build_silver(silver_ops.clean_rows(rows, taxa), lineage=True))
-    silver.write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(silver_path)
+    arranged(silver, SILVER_PARTITIONS).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(silver_path)
 
 
 def upsert_silver(spark: SparkSession, rows: DataFrame, taxa: DataFrame, silver_path: str) -> DataFrame:

@@ -1,21 +1,16 @@
-"""The lakehouse as SQL: the raw, Bronze, Silver and Gold tables registered
-as temporary views, so analysts can query every layer with Spark SQL.
-
-The views are plans, not copies: a query over ``gold`` runs the Silver and
-Gold steps on the fly, with Catalyst pruning columns and pushing filters
-down to the Parquet scans of the source tables.
+"""The lakehouse as SQL: the raw store and the stored Bronze, quarantine,
+Silver and Gold tables registered as temporary views, so analysts can query
+every layer with Spark SQL. No question decodes or cleans anything again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportlake.operators import gold as gold_ops
-from reportlake.operators import silver as silver_ops
-from reportlake.plans.lakehouse import bronze_from_sources
-from reportlake.session import read_table
+from reportlake.plans.lakehouse import layer_paths
+from reportlake.sources.layers import read_layer
 
-LAYER_VIEWS = ("raw", "bronze", "silver", "gold")
+STORED_VIEWS = ("bronze", "quarantine", "silver", "gold")
 # Other names the same views answer to.
 VIEW_ALIASES = {"records": "silver", "gold_monthly": "gold"}
 
@@ -34,30 +29,44 @@ SELECT form, layer, n_rows FROM per_layer
 """
 
 
-def register_lakehouse_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Register ``raw``, ``bronze``, ``silver`` and ``gold`` as temporary
-    views over the tables in ``root`` and return them by name.
-
-    ``silver`` is also registered as ``records`` and ``gold`` as
-    ``gold_monthly``. ``bronze`` holds the decoded-rows table together with every landed
-    workbook decoded; ``silver`` the current record of each form and record
-    id; ``gold`` the monthly summary of Silver.
-    """
-    raw = read_table(spark, root, "raw_objects")
-    taxa = read_table(spark, root, "taxa")
-    bronze, _ = bronze_from_sources(read_table(spark, root, "sheet_rows"), raw)
-    silver = silver_ops.build_silver(silver_ops.clean_rows(bronze, taxa))
-    gold = gold_ops.gold_monthly_summary(silver)
-    views = {"raw": raw, "bronze": bronze, "silver": silver, "gold": gold}
+# What became of the rows of each landed monthly report.
+REPORT_ROWS_SQL = """
+WITH report AS (
+  SELECT DISTINCT node, form, date_start AS month, object_key FROM raw WHERE status = 'ok'
+), decoded AS (
+  SELECT object_key, count(*) AS n FROM bronze GROUP BY object_key
+), rejected AS (
+  SELECT object_key, count(*) AS n FROM quarantine GROUP BY object_key
+), kept AS (
+  SELECT object_key, count(*) AS n FROM silver GROUP BY object_key
+), summed AS (
+  SELECT form, month, sum(n_records) AS n FROM gold GROUP BY form, month
+)
+SELECT r.node, r.form, r.month, coalesce(d.n, 0) AS bronze_rows, coalesce(q.n, 0) AS rejected_rows,
+       coalesce(k.n, 0) AS silver_records, coalesce(g.n, 0) AS gold_records
+FROM report r
+LEFT JOIN decoded d USING (object_key)
+LEFT JOIN rejected q USING (object_key)
+LEFT JOIN kept k USING (object_key)
+LEFT JOIN summed g ON g.form = r.form AND g.month = r.month
+"""
+
+
+def register_lakehouse_views(spark: SparkSession, lake_root: str, raw: DataFrame) -> None:
+    """Register the raw store as ``raw`` and the layers stored below
+    ``lake_root`` as ``bronze``, ``quarantine``, ``silver`` (also ``records``)
+    and ``gold`` (also ``gold_monthly``)."""
+    views = {"raw": raw} | {name: read_layer(spark, layer_paths(lake_root)[name]) for name in STORED_VIEWS}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     for alias, name in VIEW_ALIASES.items():
         views[name].createOrReplaceTempView(alias)
-    return views
 
 
-def query_lakehouse(spark: SparkSession, root: str, sql: str, args: dict | list | None = None) -> DataFrame:
-    """Answer caller SQL over the layer views; ``args`` binds the
+def query_lakehouse(
+    spark: SparkSession, lake_root: str, raw: DataFrame, sql: str, args: dict | list | None = None
+) -> DataFrame:
+    """Answer caller SQL over the stored layers; ``args`` binds the
     statement's parameter markers (``:name`` or ``?``)."""
-    register_lakehouse_views(spark, root)
+    register_lakehouse_views(spark, lake_root, raw)
     return spark.sql(sql, args=args)

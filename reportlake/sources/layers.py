@@ -76,6 +76,12 @@ def clear_partitions(
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def arranged(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The rows gathered by partition, so that each gets few files; Spark
+    splits the large ones."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored layer; partition columns come back from the folder
     names, so filters on them prune whole partitions."""

@@ -35,15 +35,28 @@ def write_raw(reports: DataFrame, root: str) -> str:
 
     Every row is stored, empty and failed fetches included. The batch id
     column lets a caller read back exactly what one call wrote; a second call
-    appends another copy under a new batch id.
+    appends another copy under a new batch id. Length and digest of the
+    content are stored beside it, so that listings need not read it.
     """
     batch = uuid.uuid4().hex
-    reports.withColumn("landing_batch", F.lit(batch)).write.mode("append").partitionBy(
+    with_facts(reports).withColumn("landing_batch", F.lit(batch)).write.mode("append").partitionBy(
         RAW_PARTITION
     ).parquet(root)
     return batch
 
 
+def with_facts(reports: DataFrame) -> DataFrame:
+    """Add ``has_content``, ``content_bytes`` and ``content_sha256``."""
+    content = F.col("content")
+    return reports.withColumns(
+        {
+            "has_content": content.isNotNull(),
+            "content_bytes": F.octet_length(content).cast("bigint"),
+            "content_sha256": F.sha2(content, 256),
+        }
+    )
+
+
 def read_raw(
     spark: SparkSession, root: str, forms: list[str] | None = None, keys: list[str] | None = None
 ) -> DataFrame:
@@ -53,12 +66,12 @@ def read_raw(
 
 def land_raw_reports(spark: SparkSession, reports: DataFrame, root: str) -> DataFrame:
     """Land reports in the raw table and return the manifest of this call,
-    computed from the rows read back: one row per landing with its key, form,
-    status, byte length and SHA-256 (NULL for NULL content)."""
+    read back from the table: one row per landing with its key, form, status,
+    byte length and SHA-256 (NULL for NULL content)."""
     batch = write_raw(reports, root)
     landed = spark.read.parquet(root).where(F.col("landing_batch") == batch)
     return landed.select(
         "landing_id", "object_key", "form", "status",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
+        F.col("content_bytes").alias("size_bytes"),
+        F.col("content_sha256").alias("sha256"),
     )

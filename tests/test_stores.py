@@ -7,13 +7,14 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from reportlake.plans import jobs
+from reportlake.operators.silver import BUILD_SILVER_RECORDS_SQL
+from reportlake.plans import jobs, lakehouse
 from reportlake.plans.sql_views import LAYER_COUNTS_SQL, query_lakehouse
-from reportlake.session import new_work_dir
+from reportlake.session import new_work_dir, read_table
 from reportlake.sources import raw_store, report_files
 from reportlake.sources.layers import read_layer, write_layer
 
-from rowcompare import duckdb_rows
+from rowcompare import assert_same_rows, duckdb_rows
 
 
 def _raw_rows(root):
@@ -86,13 +87,27 @@ def test_write_layer_partitions_keeps_every_row(spark, sf001):
     assert sorted((r.form, r["count"]) for r in got.groupBy("form").count().collect()) == sorted(expected)
 
 
-def test_sql_views_agree_with_jobs(spark, odd):
-    counts = {(r.form, r.layer): r.n_rows for r in query_lakehouse(spark, odd, LAYER_COUNTS_SQL).collect()}
-    # Silver over Bronze (decoded rows and decoded workbooks) holds as many
-    # records per form as the stored Gold of a batch refresh counts.
-    gold = jobs.batch_lakehouse_refresh(spark, odd).groupBy("form").agg(F.sum("n_records").alias("n")).collect()
+def test_sql_over_stored_layers(spark, odd):
+    raw, rows, taxa = (read_table(spark, odd, t) for t in ("raw_objects", "sheet_rows", "taxa"))
+    lake = new_work_dir(spark, "lake-test")
+    gold = lakehouse.refresh_batch(spark, rows, raw, taxa, lake).groupBy("form").agg(F.sum("n_records").alias("n")).collect()
+    counts = {(r.form, r.layer): r.n_rows for r in query_lakehouse(spark, lake, raw, LAYER_COUNTS_SQL).collect()}
     assert {r.form: r.n for r in gold} == {f: n for (f, layer), n in counts.items() if layer == "silver"}
-    raw = {r.form: r["count"] for r in spark.read.parquet(os.path.join(odd, "raw_objects.parquet")).groupBy("form").count().collect()}
-    assert {f: n for (f, layer), n in counts.items() if layer == "raw"} == raw
-    same = query_lakehouse(spark, odd, "SELECT count(*) AS n FROM records WHERE form = :form", {"form": "RA"}).first().n
-    assert same == counts.get(("RA", "silver"), 0)
+    assert {r.form: r["count"] for r in raw.groupBy("form").count().collect()} == {
+        f: n for (f, layer), n in counts.items() if layer == "raw"
+    }
+    by_form = "SELECT count(*) AS n FROM records WHERE form = :form"
+    assert query_lakehouse(spark, lake, raw, by_form, {"form": "RA"}).first().n == counts.get(("RA", "silver"), 0)
+
+
+def test_search_reads_only_the_months_asked_for(spark, sf001):
+    lake = new_work_dir(spark, "silver-test")
+    lakehouse.store_silver(spark, read_table(spark, sf001, "sheet_rows"), read_table(spark, sf001, "taxa"), lake)
+    got = lakehouse.search_stored(spark, lake, "2022-09-10", "2023-07-20", basins="1,2,3", form="RA")
+    where = "form = 'RA' AND observed_on BETWEEN DATE '2022-09-10' AND DATE '2023-07-20' AND basin_id IN (1, 2, 3)"
+    columns = "node, form, record_id, observed_on, species, basin_id, occurrence, project"
+    assert got.count() > 0
+    assert_same_rows(got, sf001, f"SELECT {columns} FROM ({BUILD_SILVER_RECORDS_SQL}) WHERE {where}")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    pruned = plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert "month" in pruned and "form" in pruned

@@ -3,7 +3,7 @@
 Layout below a lake root::
 
     bronze/            decoded rows, partitioned by batch_id and form
-    bronze_errors/     one row per landed file that could not be decoded
+    bronze_errors/     one row per landed file that could not be decoded, partitioned by batch_id
     silver/            current records, partitioned by form and month
     quarantine/        rejected rows with their reason, partitioned by batch_id and form
     gold/              monthly summary, partitioned by form and month
@@ -38,6 +38,7 @@ BATCH_REBUILD = -1
 SILVER_PARTITIONS = ["form", "month"]
 GOLD_PARTITIONS = ["form", "month"]
 BRONZE_COLUMNS = silver_ops.LINEAGE + silver_ops.CELL_COLUMNS
+ERROR_COLUMNS = ["landing_id", "object_key", "form", "landed_at", "error"]
 
 
 def layer_paths(lake_root: str) -> dict[str, str]:
@@ -54,7 +55,7 @@ def bronze_from_sources(sheet_rows: DataFrame | None, raw: DataFrame) -> tuple[D
     bronze = bronze_ops.bronze_rows(decoded, silver_ops.CELL_COLUMNS).select(*BRONZE_COLUMNS)
     if sheet_rows is not None:
         bronze = sheet_rows.select(*BRONZE_COLUMNS).unionByName(bronze)
-    errors = decoded.where(F.col("error").isNotNull()).select("landing_id", "object_key", "form", "landed_at", "error")
+    errors = decoded.where(F.col("error").isNotNull()).select(*ERROR_COLUMNS)
     return bronze, errors
 
 
@@ -72,7 +73,8 @@ def refresh_batch(
     bronze, errors = bronze_from_sources(sheet_rows, raw)
     bronze = bronze.withColumn("batch_id", F.lit(BATCH_REBUILD))
     bronze.write.mode("overwrite").partitionBy("batch_id", "form").parquet(paths["bronze"])
-    errors.write.mode("overwrite").parquet(paths["bronze_errors"])
+    errors = errors.withColumn("batch_id", F.lit(BATCH_REBUILD))
+    errors.write.mode("overwrite").partitionBy("batch_id").parquet(paths["bronze_errors"])
 
     stored = read_layer(spark, paths["bronze"]).drop("batch_id")
     clean = silver_ops.clean_rows(stored, taxa)
@@ -103,12 +105,15 @@ def search_stored(
 # Incremental refresh ------------------------------------------------------
 
 def _bronze_stream_from_raw(raw_stream: DataFrame) -> DataFrame:
+    """Decoded rows, and the error rows of files that could not be read."""
     decoded = bronze_ops.decode_with_lineage(raw_stream)
-    return bronze_ops.bronze_rows(decoded, silver_ops.CELL_COLUMNS).select(*BRONZE_COLUMNS)
+    cells = [F.col("cells").getItem(c).alias(c) for c in silver_ops.CELL_COLUMNS]
+    return decoded.select(*silver_ops.LINEAGE, *cells, "landing_id", "error")
 
 
 def apply_bronze_batch(spark: SparkSession, batch: DataFrame, batch_id: int, taxa: DataFrame, lake_root: str) -> None:
-    """Fold one micro-batch of Bronze rows into the lake.
+    """Fold one micro-batch of Bronze rows into the lake. Rows with an
+    ``error`` stand for files that could not be read and are stored apart.
 
     1. Store the rows and their rejects under ``batch_id``, replacing that
        batch's partitions, so a replayed batch writes the same files again.
@@ -126,6 +131,12 @@ def apply_bronze_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tax
     # Cut the lineage to the streaming source: the batch is read several
     # times below.
     batch = batch.checkpoint()
+    if "error" in batch.columns:
+        errors = batch.where("error IS NOT NULL").select(*ERROR_COLUMNS, F.lit(int(batch_id)).alias("batch_id"))
+        errors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            paths["bronze_errors"]
+        )
+        batch = batch.where("error IS NULL").select(*BRONZE_COLUMNS)
     batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id", "form").parquet(paths["bronze"])
@@ -252,7 +263,7 @@ def refresh_incremental(
     opts = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": str(max_files_per_trigger)}
     rows = spark.readStream.schema(rows_schema).options(**opts).parquet(sheet_rows_dir).select(*BRONZE_COLUMNS)
     raw = spark.readStream.schema(raw_schema).options(**opts).parquet(raw_dir)
-    stream = rows.unionByName(_bronze_stream_from_raw(raw))
+    stream = rows.unionByName(_bronze_stream_from_raw(raw), allowMissingColumns=True)
     return (
         stream.writeStream.foreachBatch(lambda df, bid: apply_bronze_batch(spark, df, bid, taxa, lake_root))
         .option("checkpointLocation", checkpoint)

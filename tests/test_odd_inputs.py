@@ -143,3 +143,19 @@ def test_replayed_batch_after_a_stop_gives_the_batch_result(spark, tmp_path, mon
         lakehouse.apply_bronze_batch(spark, moved, 1, taxa, lake)
         got = [(r["month"], r["n_records"]) for r in lakehouse.read_gold(spark, lake).collect()]
         assert got == [(dt.date(2021, 2, 1), 1)]
+
+
+def test_incremental_refresh_keeps_a_trace_of_unreadable_files(spark, odd, tmp_path):
+    raw = spark.read.parquet(f"{odd}/raw_objects.parquet")
+    unreadable = {r["landing_id"] for r in bronze.decode_workbooks(raw).where("error IS NOT NULL").collect()}
+    # Made up for the test: one more landing whose content is no workbook.
+    broken = raw.limit(1).withColumns({"content": F.lit(b"not a workbook"), "landing_id": F.lit(-1).cast("long")})
+    raw.unionByName(broken).write.parquet(str(tmp_path / "raw"))
+    spark.read.parquet(f"{odd}/sheet_rows.parquet").write.parquet(str(tmp_path / "rows"))
+    taxa, lake = spark.read.parquet(f"{odd}/taxa.parquet"), str(tmp_path / "lake")
+    for checkpoint in ("first", "replayed"):
+        lakehouse.refresh_incremental(
+            spark, str(tmp_path / "rows"), str(tmp_path / "raw"), taxa, lake, str(tmp_path / checkpoint)
+        ).awaitTermination()
+        errors = [r["landing_id"] for r in spark.read.parquet(f"{lake}/bronze_errors").collect()]
+        assert set(errors) == unreadable | {-1}

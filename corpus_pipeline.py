@@ -1,7 +1,7 @@
 """Prepares the ``documents`` table for training, stage by stage.
 
 Toxic documents go, one document of every group of near-duplicates stays,
-passages that repeat are cut out, documents that hold passages of the benchmark
+passages that repeat are cut out but for their first copy, documents that hold passages of the benchmark
 go, and the rest is packed into token sequences. Every stage works on all that
 the one before it kept. Each but the last returns the columns of ``documents``.
 """
@@ -28,8 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without passages that repeat; documents made of nothing else go."""
-    cut = repeats.cut_repeats(docs, length=200).where("cut.n_removed = 0 OR cut.n_removed < cut.n_bytes")
+    """Texts without passages that stand in a document before, or further up;
+    documents made of nothing else go."""
+    cut = repeats.cut_repeats(docs, length=200, keep_first=True).where("cut.n_removed = 0 OR cut.n_removed < cut.n_bytes")
     changed = F.col("cut.n_removed") > 0
     # A cut may split a character; what is left of it can't be read and goes too.
     text = F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("\ufffd"), F.lit(""))

@@ -10,9 +10,13 @@ stack-scanning the sorted suffixes with their common prefixes walks the tree of
 prefix intervals, and an interval whose suffixes are preceded by different
 bytes is a maximal repeat, with all of its occurrences.
 
+Either every copy of a passage goes, or its first one stays whole: that of the
+least id, and in one text the leftmost.
+
 Odd rows: a NULL text is empty. Rows that repeat an id or a text count as
 documents of their own, so repeated rows of ``length`` bytes or more repeat
-each other. Texts shorter than that are kept whole.
+each other. Texts shorter than that are kept whole. Rows that repeat both id
+and text are cut alike, so where first copies stay, each of them has its own.
 """
 
 from __future__ import annotations
@@ -202,10 +206,11 @@ class SuffixArray:
             total += open_
         return total
 
-    def maximal_repeats(self, length: int) -> Iterator[tuple[int, list[int]]]:
+    def maximal_repeats(self, length: int, keep_first: bool = False) -> Iterator[tuple[int, list[int]]]:
         """(common length, suffixes) of the prefix intervals of ``length`` or
         more whose suffixes are preceded by different signs. A suffix is listed
-        with the longest such repeat that it starts."""
+        with the longest such repeat that it starts; with ``keep_first``, the
+        first of an interval is listed again with the shorter ones around it."""
         before = np.where(self.offset[self.order] == 0, -1 - self.order, self.signs[self.order - 1])
         starts = np.flatnonzero(self.prefix < length)
         sizes = np.diff(np.append(starts, len(self.order)))
@@ -216,14 +221,16 @@ class SuffixArray:
         for start, size in zip(starts[varied].tolist(), sizes[varied].tolist()):
             part = slice(start, start + size)
             yield from prefix_intervals(
-                self.order[part].tolist(), self.prefix[part].tolist(), before[part].tolist()
+                self.order[part].tolist(), self.prefix[part].tolist(), before[part].tolist(), keep_first
             )
 
 
 VARIED = None
 
 
-def prefix_intervals(suffixes: list[int], prefix: list[int], before: list[int]) -> Iterator[tuple[int, list[int]]]:
+def prefix_intervals(
+    suffixes: list[int], prefix: list[int], before: list[int], keep_first: bool = False
+) -> Iterator[tuple[int, list[int]]]:
     """Stack-scan of suffixes that all share a prefix: yields the intervals
     that can't be extended to the left, inner ones first."""
     stack: list[list] = []  # [common length, sign before or VARIED, suffixes not yet listed]
@@ -241,7 +248,7 @@ def prefix_intervals(suffixes: list[int], prefix: list[int], before: list[int])
             join(upper, node)
             if upper[1] is VARIED and upper[2]:
                 yield upper[0], upper[2]
-                upper[2] = []
+                upper[2] = [min(upper[2])] if keep_first else []
             node = upper
         if shared:
             if stack and stack[-1][0] == shared:
@@ -250,9 +257,11 @@ def prefix_intervals(suffixes: list[int], prefix: list[int], before: list[int])
                 stack.append([shared, node[1], node[2]])
 
 
-def repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
+def repeated_parts(pieces: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
     """What pieces (``anchor``, ``content``, ``bytes``) share with others of
-    their anchor: ``content``, ``anchor``, ``from`` and ``size`` in bytes."""
+    their anchor: ``content``, ``anchor``, ``from`` and ``size`` in bytes. With
+    ``keep_first``, ``first`` tells the parts that no piece before (by ``id``,
+    ``mark`` and ``start``) shares in the same length."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, bytes]] = []
@@ -260,18 +269,20 @@ def repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
 
         def found(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
             array = SuffixArray([r[2] for r in rows], length)
-            groups = list(array.maximal_repeats(length))
+            groups = list(array.maximal_repeats(length, keep_first))
             at = np.array([s for _, group in groups for s in group], np.int64)
             sizes = np.repeat(np.array([n for n, _ in groups], np.int64), [len(g) for _, g in groups])
             piece = array.piece[at]
             anchor, content = (np.array([r[k] for r in rows], np.int64) for k in (0, 1))
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array(anchor[piece]), pa.array(content[piece]),
-                    pa.array(array.offset[at].astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                ],
-                names=["anchor", "content", "from", "size"],
-            )
+            columns = {
+                "anchor": pa.array(anchor[piece]), "content": pa.array(content[piece]),
+                "from": pa.array(array.offset[at].astype(np.int32)), "size": pa.array(sizes.astype(np.int32)),
+            }
+            if keep_first:
+                # Suffixes are numbered in the order of the pieces.
+                least = np.repeat(np.array([min(g) for _, g in groups], np.int64), [len(g) for _, g in groups])
+                columns["first"] = pa.array(at == least)
+            return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -283,13 +294,39 @@ def repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
         if held:
             yield found(held)
 
-    ordered = pieces.select("anchor", "content", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInArrow(search, "anchor long, content long, from int, size int")
+    place = ["id", "mark", "start"] if keep_first else []
+    ordered = pieces.select("anchor", "content", "bytes", *place).repartition("anchor").sortWithinPartitions("anchor", *place)
+    return ordered.select("anchor", "content", "bytes").mapInArrow(
+        search, "anchor long, content long, from int, size int" + ", first boolean" * keep_first
+    )
+
+
+def later_copies(
+    start: np.ndarray, size: np.ndarray, first: np.ndarray, n_bytes: int, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """(start, size) of the runs of a text that later copies of passages cover
+    and no first copy does."""
+
+    def begins(which: np.ndarray) -> np.ndarray:
+        change = np.zeros(n_bytes + 1, np.int64)
+        np.add.at(change, start[which], 1)
+        np.add.at(change, (start + size - length + 1)[which], -1)
+        return np.cumsum(change)[:-1] > 0
+
+    def covered(passages: np.ndarray) -> np.ndarray:
+        total = np.append(np.zeros(length, np.int64), np.cumsum(passages))
+        return total[length:] > total[:-length]
+
+    later = begins(~first)
+    gone = covered(later) & ~covered(begins(first) & ~later)
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+    return edges[::2], edges[1::2] - edges[::2]
 
 
-def _without(text: Column, spans: Column) -> Column:
-    """A text with its spans (``from``, ``size``, in bytes) cut out: the bytes
-    kept, and how many bytes and how many separate runs went."""
+def _without(text: Column, spans: Column, length: int, keep_first: bool) -> Column:
+    """A text with its spans (``from``, ``size``, in bytes) cut out, or with
+    ``keep_first`` what only later copies cover: the bytes kept, and how many
+    bytes and how many separate runs went."""
 
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -300,6 +337,9 @@ def _without(text: Column, spans: Column) -> Column:
             if found.is_valid:
                 own = found.values
                 start, size = (own.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+                if keep_first:
+                    first = own.field(2).to_numpy(zero_copy_only=False).astype(bool)
+                    start, size = later_copies(start, size, first, len(data), length)
                 order = np.argsort(start, kind="stable")
                 for a, b in zip(start[order].tolist(), (start + size)[order].tolist()):
                     if a > end or not runs:
@@ -316,11 +356,14 @@ def _without(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
-def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False
+) -> DataFrame:
     """Every row of ``docs`` as the struct ``row`` with the struct ``cut``:
     ``kept`` (its UTF-8 bytes without those covered by a passage of ``length``
     bytes that also starts elsewhere), ``n_bytes``, ``n_removed`` and
-    ``n_spans``, the number of separate runs removed."""
+    ``n_spans``, the number of separate runs removed. With ``keep_first`` the
+    first copy of every such passage stays whole."""
     texts = docs.select(
         docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("mark"), docs[text_col].cast("string").alias("text")
     )
@@ -336,23 +379,34 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     shared = stored(pieces.join(anchors, "anchor"), "shared-pieces")
     # Of equal pieces one is sorted for all.
     kinds = (
-        shared.where("mixed")
+        (shared if keep_first else shared.where("mixed"))
         .groupBy("anchor", "content")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "mark", "start", "size")).alias("p"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.struct("id", "mark", "start", "size")).alias("p"),
+            *([F.max("mixed").alias("mixed")] if keep_first else []),
+        )
     )
-    single = kinds.select("anchor", "content", "p.*")
+    single = (kinds.where("mixed") if keep_first else kinds).select("anchor", "content", "p.*")
     bytes_ = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size") + length - 1)
     same_row = single["id"].eqNullSafe(texts["id"]) & (single["mark"] == texts["mark"])
-    parts = texts.join(single, same_row).select("anchor", "content", bytes_.alias("bytes"))
-    whole = shared.where("NOT mixed").select("id", "mark", F.col("start").alias("from"), (F.col("size") + length - 1).alias("size"))
-    alike = shared.where("mixed").join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
-    partly = shared.where("mixed").drop("size").join(repeated_parts(parts, length), ["anchor", "content"])
-    spans = (
-        whole.unionByName(alike.select("id", "mark", F.col("start").alias("from"), (F.col("size") + length - 1).alias("size")))
-        .unionByName(partly.select("id", "mark", (F.col("start") + F.col("from")).alias("from"), "size"))
-        .groupBy("id", "mark")
-        .agg(F.collect_set(F.struct("from", "size")).alias("spans"))
+    parts = texts.join(single, same_row).select(
+        "anchor", "content", bytes_.alias("bytes"), single["id"], single["mark"], "start"
     )
+    whole = ["id", "mark", F.col("start").alias("from"), (F.col("size") + length - 1).alias("size")]
+    part = ["id", "mark", (F.col("start") + F.col("from")).alias("from"), "size"]
+    if keep_first:
+        is_first = F.struct("id", "mark", "start", "size").eqNullSafe(F.col("p")).alias("first")
+        alike = shared.join(kinds.where("n > 1").select("anchor", "content", "p"), ["anchor", "content"])
+        partly = single.drop("size").join(repeated_parts(parts, length, keep_first), ["anchor", "content"])
+        found = alike.select(*whole, is_first).unionByName(partly.select(*part, "first"))
+    else:
+        alike = shared.where("mixed").join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+        partly = shared.where("mixed").drop("size").join(repeated_parts(parts, length), ["anchor", "content"])
+        found = shared.where("NOT mixed").select(*whole).unionByName(alike.select(*whole)).unionByName(partly.select(*part))
+    span = F.struct("from", "size", *(["first"] if keep_first else []))
+    spans = found.groupBy("id", "mark").agg(F.collect_set(span).alias("spans"))
     rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("mark"))
     same = rows["id"].eqNullSafe(spans["id"]) & (rows["mark"] == spans["mark"])
-    return rows.join(spans, same, "left").select("row", _without(F.col("row")[text_col].cast("string"), spans["spans"]).alias("cut"))
+    cut = _without(F.col("row")[text_col].cast("string"), spans["spans"], length, keep_first)
+    return rows.join(spans, same, "left").select("row", cut.alias("cut"))

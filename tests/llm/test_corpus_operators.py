@@ -81,6 +81,47 @@ def brute_force_cut(texts, length):
     return out
 
 
+def brute_force_keep_first(texts, length):
+    """The kept bytes of texts in order, where the first copy of a passage stays."""
+    data = [(t or "").encode() for t in texts]
+    count = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
+    seen, out = set(), []
+    for d in data:
+        later, first = np.zeros(len(d), bool), np.zeros(len(d), bool)
+        for i in range(len(d) - length + 1):
+            passage = d[i : i + length]
+            if count[passage] > 1:
+                (later if passage in seen else first)[i : i + length] = True
+                seen.add(passage)
+        out.append(bytes(b for b, gone in zip(d, later & ~first) if not gone))
+    return out
+
+
+@pytest.mark.parametrize("sort_bytes", [1 << 21, 3000])
+def test_first_copies_stay_whole(spark, monkeypatch, sort_bytes):
+    monkeypatch.setattr(repeats, "SORT_BYTES", sort_bytes)
+    rng = np.random.default_rng(5)
+    length = 80
+
+    def fresh(n):
+        return "".join(rng.choice(list("abcdé \n"), n))
+
+    passages = [fresh(int(n)) for n in rng.integers(40, 300, 12)]
+    texts = [None, "", "a" * 500, "ab" * 90, passages[0], passages[0], fresh(79)]
+    for _ in range(150):
+        parts = [p[int(rng.integers(0, 60)) : len(p) - int(rng.integers(0, 60))] for p in rng.choice(passages, rng.integers(0, 4))]
+        texts.append("".join(x for p in parts for x in (fresh(int(rng.integers(0, 60))), p)) + fresh(20))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
+    got = repeats.cut_repeats(docs, length, keep_first=True).select("row.doc_id", "cut.kept").collect()
+    kept = {r["doc_id"]: bytes(r["kept"]) for r in got}
+    assert kept == dict(enumerate(brute_force_keep_first(texts, length)))
+    # Every passage that repeats is still there in full.
+    data = [(t or "").encode() for t in texts]
+    count = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
+    everything = b"\n\n".join(kept.values())
+    assert all(passage in everything for passage, n in count.items() if n > 1)
+
+
 @pytest.mark.parametrize("sort_bytes", [1 << 21, 3000])
 def test_cut_repeats_equals_brute_force(spark, monkeypatch, sort_bytes):
     monkeypatch.setattr(repeats, "SORT_BYTES", sort_bytes)

@@ -39,7 +39,8 @@ def test_each_stage_takes_its_own_documents(spark, tmp_path):
     assert ids["near-duplicates"] == [*range(300), 3000, 3001, 4000, 5000]
     assert ids["repeated passages"] == ids["near-duplicates"]
     cut = dict(left["repeated passages"])
-    assert passage[20:60] not in cut[3000] and len(cut[3000]) > 200 and cut[7] == clean[7]
+    # The first copy of a passage stays, the next goes.
+    assert passage in cut[3000] and passage[20:60] not in cut[3001] and len(cut[3001]) > 200 and cut[7] == clean[7]
     assert ids["benchmark leaks"] == [*range(300), 3000, 3001, 5000]
     assert len(left["benchmark leaks"]) == 304
     pieces = corpus_pipeline.run(spark, str(tmp_path))

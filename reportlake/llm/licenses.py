@@ -13,6 +13,8 @@ them; rows without an id have none. Other columns are ignored.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,21 @@ EQUAL_SPELLINGS = [
     ("sub license", "sublicense"), ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),
 ]
 
+# Longer licences in full, one file each, which begin with their title.
+TEXTS_FOLDER = Path(__file__).with_name("license_texts")
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+RESERVED = "All rights reserved."
+# Titles that files put above texts without one of their own.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License"],
+}
+
 # Notices by which a text names its licence, and short licences in full.
 KNOWN_TEXTS = {
+    "LicenseRef-All-Rights-Reserved": [RESERVED],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -82,9 +97,29 @@ def canonical(text: Column) -> Column:
     return text
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """(id, text) of the licences in full, as files hold them: with and without
+    the title, the appendix on how to apply them, and a line that reserves all
+    rights below the copyright line."""
+    found = []
+    for path in sorted(TEXTS_FOLDER.glob("*.txt")):
+        title, body = path.read_text(encoding="utf-8").split("\n\n", 1)
+        found.append((path.stem, title, body))
+        if LAST_TERM in body:
+            found.append((path.stem, title, body[: body.index(LAST_TERM)] + LAST_TERM))
+            found.append((path.stem, title, body[: body.index(LAST_TERM)]))
+    found += [(name, "", KNOWN_TEXTS[name][-1]) for name in ("MIT", "ISC")]
+    return [
+        (name, f"{head}\n\n{reserved}\n\n{body}")
+        for name, title, body in found
+        for head in {"", title, *TITLES.get(name, [])}
+        for reserved in ("", RESERVED)
+    ]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(``license_id``, ``text``) of the built-in texts."""
-    rows = [(name, text) for name, texts in KNOWN_TEXTS.items() for text in texts]
+    rows = [(name, text) for name, texts in KNOWN_TEXTS.items() for text in texts] + whole_texts()
     return spark.createDataFrame(rows, "license_id string, text string")
 
 

@@ -147,3 +147,23 @@ def test_licences_match_in_canonical_form(spark):
         1: (["MIT"], 1, None), 2: (["MIT"], 0, "MIT"), 3: ([], 0, None), 4: ([], 0, None), 5: ([], 0, None),
         6: ([], 0, None), 7: (["Apache-2.0", "CC-BY-NC-4.0"], 3, None), None: ([], 0, None),
     }
+
+
+def test_licence_files_match_as_a_whole(spark):
+    mit = licenses.KNOWN_TEXTS["MIT"][-1]
+    stored = {p.stem: p.read_text(encoding="utf-8") for p in licenses.TEXTS_FOLDER.glob("*.txt")}
+    apache = stored["Apache-2.0"]
+    bsd = stored["BSD-3-Clause"].split("\n\n", 1)[1]
+    # Made-up owners above real licence texts.
+    files = [
+        ("MIT", f"MIT License\n\nCopyright (c) 2020 A. Person\n\n{mit}\n"),
+        ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n{mit}\n"),
+        ("BSD-3-Clause", f"Copyright (c) 2020, A. Person\nAll rights reserved.\n\n{bsd}"),
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]), ("Apache-2.0", apache.split("\n\n", 1)[1]),
+        *stored.items(),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(files)], "doc_id int, text string")
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()
+    assert {r["doc_id"]: r["whole_text"] for r in found} == {i: name for i, (name, _) in enumerate(files)}
+    reserved = spark.createDataFrame([(1, "Some text.\nAll rights reserved.\nMore.")], "doc_id int, text string")
+    assert licenses.scan_licenses(reserved, licenses.known_licenses(spark)).first()["n_notices"] == 1

@@ -3,7 +3,7 @@ HyperLogLog++ distinct counts and heavy-hitter species."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches: 1%, so that
@@ -27,15 +27,15 @@ def heavy_hitter_species(clean: DataFrame, share: float = 0.05) -> DataFrame:
 
     Per-species counts are combined on the map side before the shuffle, so a
     species holding a large part of all rows costs one partial count per
-    partition; the total comes from the same pass through a window over the
-    (small) per-species result.
+    partition. The total is an aggregate of those counts, one row that is joined
+    back to them, so free-text spellings never gather in one task.
     """
     counts = clean.where(F.col("species").isNotNull()).groupBy("species").agg(
         F.count(F.lit(1)).alias("n")
     )
-    total = F.sum("n").over(Window.partitionBy())
+    total = counts.agg(F.sum("n").alias("_total"))
     return (
-        counts.withColumn("_total", total)
+        counts.crossJoin(F.broadcast(total))
         .where(F.col("n") >= F.lit(share) * F.col("_total"))
         .select("species", F.col("n").cast("double").alias("approx_rows"))
     )

@@ -9,12 +9,13 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportlake.llm import (
-    decontamination, licenses, packing, repeats, sharding, simhash, tokens, toxicity, vectors, warc,
+    best_fit, collocations, decontamination, licenses, manifest, packing, repeats, sharding, simhash, tokens, toxicity, vectors, warc,
 )
 from reportlake.session import ensure_checkpoint_dir, read_table
 
@@ -113,3 +114,31 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")
     )
+
+
+def pack_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one training sequence, if it fits."""
+    pieces = best_fit.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.mine_phrases(read_table(spark, folder, "documents"), least=100, top=2000)
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest digests of every document, and whether its proof still holds after
+    the texts of a third of them were changed to lower case."""
+    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = read_table(spark, folder, "documents").select(
+        "doc_id", "lang", manifest.row_digest(*others, F.col("text")).alias("digest"),
+        F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.row_digest(*others, text)).alias("changed"),
+    )
+    proved = manifest.build_manifest(leaves, "lang", ["doc_id"])
+    folded = manifest.folded_root(F.coalesce("changed", "digest"), F.col("path"))
+    return proved.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -1,10 +1,10 @@
 """Phrases whose words occur together far more often than apart.
 
-The counts lie in stripes: each run of words keys a counter of the words that
-follow it. Tasks count blocks of text into stripes, which are merged element by
-element. A merged stripe yields the longer phrases, how often the run occurs before
-another word, and the most frequent extension, which tells whether a phrase only
-ever occurs within a longer one.
+The counts lie in stripes: each word keys a counter of the next words, and of the
+runs of words, that follow it. Tasks count blocks of text into stripes, which are
+merged element by element. Merged stripes hold the phrases and the counts of their
+parts, and the most frequent extension of a phrase, which tells whether it only ever
+occurs within a longer one.
 
 A phrase is frequent only if all its parts are. So words are counted first, then
 pairs of frequent words, then longer runs of frequent pairs. Tasks know the frequent
@@ -39,10 +39,10 @@ NORMAL = bytes.maketrans(
 BLOCK_BYTES = 8_000_000
 # The bitmap of frequent phrases takes 2^27 bits, 16 MB, however many there are.
 BITMAP_BITS = 27
-# At most 1000 words make up a thousandth of the text each. The stripes of phrases
-# made of these alone are split into so many parts.
+# At most 1000 words make up a thousandth of the text each. Their stripes are split
+# into 2^5 parts.
 COMMON_SHARE = 1000
-STRIPE_PARTS = 32
+PART_BITS = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,46 +152,50 @@ def count_phrases(docs: DataFrame, frequent: DataFrame, common: set[tuple[str, s
                 alone = is_frequent(_bitmap_place(hashes))
                 together &= alone[code[:-1]] & alone[code[1:]]
             is_common = np.fromiter(((lang, w.decode()) in common for w in known), bool, len(known))
-            part = (hashes % np.uint64(STRIPE_PARTS)).astype(np.int64)
 
-            at, run, split = np.arange(len(code)), code, is_common[code]
+            # Phrases grow by one word at a time, and ``run`` numbers the different ones.
+            at, run, mixed = np.arange(len(code)), code, np.zeros(len(code), np.uint64)
+            places, counts, parts, tails = [], [], [], []
             for size in range(2, sizes[-1] + 1):
-                # Only a place before the last word has a next one to look at.
                 keep = at + size - 1 < len(code)
                 keep[keep] = together[at[keep] + size - 2]
-                at, run, split = at[keep], run[keep], split[keep]
+                at, run, mixed = at[keep], run[keep], mixed[keep]
                 after = code[at + size - 1]
-                stripe = run * STRIPE_PARTS + np.where(split, part[after], 0)
-                entries, first, run, n = np.unique(
-                    stripe * len(known) + after, return_index=True, return_inverse=True, return_counts=True
-                )
-                split = split & is_common[after]
-                if size not in sizes or not len(entries):
-                    continue
-                starts = np.flatnonzero(np.diff(entries // len(known), prepend=-1))
-                follows = [known[i] for i in entries % len(known)]
-                heads = code[at[first[starts]][:, None] + np.arange(size - 1)]
-                stops = [*starts[1:].tolist(), len(entries)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(starts)),
-                        pa.array([b" ".join([known[i] for i in head]) for head in heads.tolist()], pa.binary()).cast(pa.string()),
-                        pa.array((entries // len(known) % STRIPE_PARTS)[starts], pa.int32()),
-                        pa.array([b" ".join(follows[a:b]) for a, b in zip(starts.tolist(), stops)], pa.binary()).cast(pa.string()),
-                        pa.ListArray.from_arrays(pa.array([*starts, len(entries)], pa.int32()), pa.array(n, pa.int32())),
-                    ],
-                    names=["lang", "head", "part", "follows", "n"],
-                )
-
-    counted = docs.mapInArrow(stripes, "lang string, head string, part int, follows string, n array<int>")
+                mixed = (mixed ^ hashes[after]) * MIX
+                _, first, run, n = np.unique(run * len(known) + after, return_index=True, return_inverse=True, return_counts=True)
+                if size in sizes:
+                    places.append(at[first])
+                    counts.append(n)
+                    parts.append(mixed[first] >> np.uint64(64 - PART_BITS))
+                    follows = code[at[first][:, None] + np.arange(1, size)].tolist()
+                    tails += [b" ".join([known[i] for i in words]) for words in follows]
+            head = code[np.concatenate(places)]
+            if not len(head):
+                continue
+            stripe = (head << PART_BITS) + np.where(is_common[head], np.concatenate(parts).astype(np.int64), 0)
+            order = np.argsort(stripe, kind="stable")
+            starts = np.flatnonzero(np.diff(stripe[order], prepend=-1)).tolist()
+            ends, tails = [*starts[1:], len(order)], [tails[i] for i in order.tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([lang] * len(starts)),
+                    pa.array([known[i] for i in head[order[starts]]], pa.binary()).cast(pa.string()),
+                    pa.array(stripe[order[starts]] % (1 << PART_BITS), pa.int32()),
+                    pa.array([b"\n".join(tails[a:b]) for a, b in zip(starts, ends)], pa.binary()).cast(pa.string()),
+                    pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), pa.array(np.concatenate(counts)[order], pa.int32())),
+                ],
+                names=["lang", "head", "part", "tails", "n"],
+            )
+
+    counted = docs.mapInArrow(stripes, "lang string, head string, part int, tails string, n array<int>")
     # Merging needs no second exchange: the entries of a stripe are already together.
     return (
         counted.repartition("lang", "head", "part")
-        .select("lang", "head", "part", F.inline(F.arrays_zip(F.split("follows", " ").alias("word"), F.col("n"))))
-        .groupBy("lang", "head", "part", "word")
+        .select("lang", "head", "part", F.inline(F.arrays_zip(F.split("tails", "\n").alias("tail"), F.col("n"))))
+        .groupBy("lang", "head", "part", "tail")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= least)
-        .select("lang", F.concat_ws(" ", "head", "word").alias("phrase"), "n")
+        .select("lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "n")
     )
 
 

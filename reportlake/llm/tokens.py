@@ -28,6 +28,9 @@ NO_RANK = np.iinfo(np.int64).max
 # Words remembered by one task, and characters looked at together.
 KEPT_WORDS = 400_000
 BLOCK_CHARS = 500_000
+# Capital letters whose small forms Unicode added later than Python's tables: final
+# sigma counts as a plain one, and two letters of Latin Extended-D.
+SMALL_FORMS = str.maketrans({"Σ": "σ", "\ua7cb": "\u0264", "\ua7dc": "\u019b"})
 
 
 def byte_symbols() -> list[str]:
@@ -95,7 +98,7 @@ def lower_text(text: str) -> str:
     the end of a word is like any other."""
     if text.isascii():
         return text.lower()
-    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    return unicodedata.normalize("NFC", text).translate(SMALL_FORMS).lower()
 
 
 class TokenCounter:

@@ -43,7 +43,9 @@ FIRST_CLEAN = 4000
 # A toxic word has so many uses in toxic texts at least, and is so many times commoner there.
 LEAST_USES = 3
 LEAST_RATIO = 15
-KEPT_WORDS = 400_000
+# Words that a task remembers, some 15 MB, and words that it looks at together.
+KEPT_WORDS = 100_000
+BLOCK_WORDS = 512
 MILDEST = -10.0
 
 LETTER_BY_LETTER = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
@@ -84,7 +86,7 @@ class Subsequences:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         for n in np.unique(lengths).tolist():
             at = np.flatnonzero(lengths == n)
-            for part in np.split(at, range(4096, len(at), 4096)):
+            for part in np.split(at, range(BLOCK_WORDS, len(at), BLOCK_WORDS)):
                 codes = _codes([words[i] for i in part])
                 size = codes.shape[1]
                 if size not in self.places:

@@ -82,7 +82,11 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The archives cut at every version line, with the place of each piece."""
+    """The archives cut at every version line, with the place of each piece.
+
+    Places depend on how Spark splits the files, so they hold for one read only. The
+    ``piece`` digest finds a text again in another.
+    """
     return (
         spark.read.option("lineSep", VERSION)
         .text(path)
@@ -90,6 +94,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("part"),
             F.monotonically_increasing_id().alias("number"),
+            F.md5("value").alias("piece"),
             F.col("value"),
         )
     )
@@ -152,7 +157,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     pieces = _pieces(spark, path)
     fields = _record_fields(F.col("value"))
     found = stored(
-        pieces.select("file", "part", "number", F.octet_length("value").cast("long").alias("size"), *fields), "record-places"
+        pieces.select("file", "part", "number", "piece", F.octet_length("value").cast("long").alias("size"), *fields), "record-places"
     )
     order = Window.partitionBy("file").orderBy("part", "number")
     cut = len(VERSION)
@@ -164,7 +169,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("breaks", F.coalesce(F.lag("successor").over(order) != F.col("offset"), F.lit(True)).cast("long"))
         .withColumn("run", F.sum("breaks").over(order))
     )
-    places = stored(placed.select("file", "part", "number", "offset", "successor", "run", "size", "record_bytes"), "record-chains")
+    places = stored(placed.select("file", "part", "number", "offset", "successor", "run", "piece", "size", "record_bytes"), "record-chains")
     true = (
         places.join(_reached_runs(places), ["file", "run"], "left")
         .withColumn("record", F.when(F.col("offset") >= F.col("entry"), F.col("offset")))
@@ -172,14 +177,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .where("record IS NOT NULL")
     )
     keys = ["file", "part", "number"]
-    columns = [c for c in found.columns if c not in (*keys, "size", "record_bytes")]
+    columns = [c for c in found.columns if c not in (*keys, "piece", "size", "record_bytes")]
     intact = F.coalesce((F.col("record") == F.col("offset")) & (F.col("size") == F.col("record_bytes")), F.lit(False))
     simple = true.where(intact).select(*keys, "offset").join(found, keys).select("file", "offset", *columns)
     # Records whose payload holds a version line are put together again.
-    cut_up = stored(true.where(~intact).select(*keys, "record"), "records-cut-up")
+    cut_up = stored(true.where(~intact).select(*keys, "piece", "record"), "records-cut-up")
+    texts = pieces.join(cut_up.select("piece").distinct(), "piece", "left_semi").groupBy("piece").agg(F.first("value").alias("value"))
     parts = F.array_sort(F.collect_list(F.struct("part", "number", "value")))
     joined = (
-        pieces.join(cut_up, keys)
+        cut_up.join(texts, "piece")
         .groupBy("file", F.col("record").alias("offset"))
         .agg(F.array_join(F.transform(parts, lambda p: p["value"]), VERSION).alias("value"))
         .select("file", "offset", *fields)

@@ -224,6 +224,22 @@ def test_archives_give_pages_back(spark):
     assert warc.archive_pages(pages.limit(0)).count() == 0
 
 
+def test_archives_read_twice_with_other_splits(spark, tmp_path):
+    """Executors that come or go between two reads change how files are split."""
+    inner = "WARC/1.0\r\nContent-Length: 5\r\n\r\nhello"
+    rows = [(i, "http://example.org", f"page {i} " + (inner if i % 5 == 0 else "")) for i in range(400)]
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        records = warc.read_records(spark, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+        found = {int(r["page_id"]): r["payload_bytes"] for r in records.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {i: len(html) for i, _, html in rows}
+
+
 def test_archives_split_between_tasks(spark, tmp_path):
     rows = [(i, "http://example.org", f"{i}-" * (i % 50)) for i in range(1, 400)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)

@@ -45,7 +45,8 @@ def test_token_counts_equal_the_library(spark, docs):
 
 def test_single_characters_count_like_the_library():
     counter = tokens.TokenCounter(tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
-    texts = [f"a{chr(c)}b{chr(c)}" for c in range(0x3000) if not 0xD800 <= c < 0xE000]
+    # Letters from U+323B0 on are newer than the library's tables.
+    texts = [f"a{chr(c)}b{chr(c)}" for c in range(0x323B0) if not 0xD800 <= c < 0xE000]
     library = library_tokenizer("word_bpe_49k.json")
     expected = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
     wrong = [t for t, n, e in zip(texts, counter.count(texts), expected) if n != e]

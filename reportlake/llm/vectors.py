@@ -134,10 +134,13 @@ def nearest_neighbours(
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))
     )
-    queries = usable.where(is_query)
-    blocks = -(-queries.count() // QUERY_BLOCK) or 1
-    asked = _packed(queries.repartition(blocks), QUERY_BLOCK, "q")
-    pairs = _packed(usable, VECTOR_BLOCK, "v").join(asked, F.col("q_size") == F.col("v_size"), "cross")
+    n_vectors, n_queries = usable.agg(F.count(F.lit(1)), F.count(F.when(F.expr(is_query), 1))).first()
+    asked = _packed(usable.where(is_query).repartition(-(-n_queries // QUERY_BLOCK) or 1), QUERY_BLOCK, "q")
+    # The blocks of vectors are dealt out evenly, and every task gets all queries.
+    parts = -(-n_vectors // VECTOR_BLOCK) or 1
+    blocks = _packed(usable, VECTOR_BLOCK, "v").withColumn("part", F.pmod(F.xxhash64("v_ids"), F.lit(parts)))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
+    pairs = blocks.repartition(parts, "part").join(asked.repartition(parts, "part"), "part").where("q_size = v_size")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[bytes, tuple[np.ndarray, ...]] = {}

@@ -3,6 +3,7 @@ passages and licences."""
 
 import os
 import re
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -168,3 +169,15 @@ def test_licence_files_match_as_a_whole(spark):
     assert {r["doc_id"]: r["whole_text"] for r in found} == {i: name for i, (name, _) in enumerate(files)}
     reserved = spark.createDataFrame([(1, "Some text.\nAll rights reserved.\nMore.")], "doc_id int, text string")
     assert licenses.scan_licenses(reserved, licenses.known_licenses(spark)).first()["n_notices"] == 1
+
+
+def test_licences_match_whatever_their_line_breaks(spark):
+    """Every built-in text wrapped anew, below a made-up copyright notice."""
+    rows = []
+    for name, text in licenses.whole_texts():
+        for width in (40, 72, 79, 100, 1000):
+            paragraphs = [textwrap.fill(" ".join(p.split()), width) for p in text.strip().split("\n\n")]
+            rows.append((len(rows), "Copyright (c) 2021, Jane Doe <jane@example.org>\n\n" + "\n\n".join(paragraphs), name))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string").repartition(8)
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).join(docs.select("doc_id", "name"), "doc_id")
+    assert [r["doc_id"] for r in found.where("NOT whole_text <=> name").collect()] == []

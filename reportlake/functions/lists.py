@@ -62,6 +62,6 @@ def is_unfiltered(c: Column | str) -> Column:
 def int_items(c: Column | str) -> Column:
     """The integer items of a list column; other items are ignored."""
     ints = F.transform(
-        list_items(c), lambda x: F.when(x.rlike(r"^[+-]?[0-9]+$"), x.try_cast("int"))
+        list_items(c), lambda x: F.when(x.rlike(r"^[+-]?[0-9]+\z"), x.try_cast("int"))
     )
     return F.filter(ints, lambda x: x.isNotNull())

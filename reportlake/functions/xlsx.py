@@ -20,6 +20,7 @@ import posixpath
 import re
 import struct
 import zipfile
+from xml.sax.saxutils import escape
 import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
@@ -58,10 +59,18 @@ def column_index(ref: str) -> int:
 
 
 def _is_date_format(code: str) -> bool:
-    """A custom number format displays a date when, outside quoted text,
-    escapes and bracketed parts, it uses a day, month or year token."""
-    stripped = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code)
-    return bool(re.search(r"[dDyY]|[mM](?![^;]*[hHsS])", stripped)) and "General" not in stripped
+    """A number format displays a date when, outside quoted text, escapes and
+    bracketed parts, it uses a day, month or year token. An ``m`` next to hours or
+    seconds means minutes; bracketed hours, minutes or seconds are elapsed time."""
+    shown = re.sub(r'"[^"]*"|\\.|AM/PM|A/P|\[(?!(?:h+|m+|s+)\])[^\]]*\]', "", code, flags=re.IGNORECASE).lower()
+    if "general" in shown:
+        return False
+    for section in shown.split(";"):
+        units = [m[1] for m in re.finditer(r"([dmyhs])\1*", section)]
+        for before, unit, after in zip(["", *units], units, [*units[1:], ""]):
+            if unit in "dy" or (unit == "m" and before != "h" and after != "s"):
+                return True
+    return False
 
 
 def _part(z: zipfile.ZipFile, name: str):
@@ -258,3 +267,52 @@ def sheet_header(content: bytes, sheet: str, header_row: int = 1) -> list[str] |
         raise
     except UNREADABLE as e:
         raise WorkbookError(f"{type(e).__name__}: {e}") from e
+
+
+_SHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_MIME = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_PARTS = {
+    "[Content_Types].xml": f'<Types xmlns="{_PACKAGE}/content-types">'
+    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    f'<Override PartName="/xl/workbook.xml" ContentType="{_MIME}.sheet.main+xml"/>'
+    f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_MIME}.worksheet+xml"/></Types>',
+    "_rels/.rels": f'<Relationships xmlns="{_PACKAGE}/relationships">'
+    f'<Relationship Id="rId1" Type="{_OFFICE}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
+    "xl/workbook.xml": f'<workbook xmlns="{_SHEET}" xmlns:r="{_OFFICE}">'
+    '<sheets><sheet name="Records" sheetId="1" r:id="rId1"/></sheets></workbook>',
+    "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PACKAGE}/relationships">'
+    f'<Relationship Id="rId1" Type="{_OFFICE}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+}
+_NOT_IN_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+
+
+class WorkbookWriter:
+    """A workbook of one sheet of texts, written row by row. Characters that XML
+    can't hold become replacement characters."""
+
+    def __init__(self, header: list[str]):
+        self._file = io.BytesIO()
+        self._zip = zipfile.ZipFile(self._file, "w", zipfile.ZIP_DEFLATED)
+        for name, text in _PARTS.items():
+            self._zip.writestr(name, text)
+        self._sheet = self._zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        self._sheet.write(f'<worksheet xmlns="{_SHEET}"><sheetData>'.encode())
+        self._rows = 0
+        self.add(header)
+
+    def add(self, texts: list[str | None]) -> None:
+        self._rows += 1
+        cells = []
+        for i, text in enumerate(texts):
+            if text is not None:
+                shown = escape(_NOT_IN_XML.sub("\ufffd", text), {"\r": "&#13;"})
+                cells.append(f'<c r="{chr(65 + i)}{self._rows}" t="inlineStr"><is><t xml:space="preserve">{shown}</t></is></c>')
+        self._sheet.write(f'<row r="{self._rows}">{"".join(cells)}</row>'.encode())
+
+    def content(self) -> bytes:
+        self._sheet.write(b"</sheetData></worksheet>")
+        self._sheet.close()
+        self._zip.close()
+        return self._file.getvalue()

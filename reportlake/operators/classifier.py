@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 
 UNIDENTIFIED = "Unidentified"
-MIN_WORD = 3
 
 
 def record_features(records: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def record_features(records: DataFrame) -> DataFrame:
     letters or more, lower case."""
     words = F.filter(
         F.split(F.lower(F.coalesce(F.col("notes"), F.lit(""))), r"[^\p{L}]+"),
-        lambda w: F.length(w) >= MIN_WORD,
+        lambda w: w != "",
     )
     feats = F.array_distinct(F.concat(
         F.array(

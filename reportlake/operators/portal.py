@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.html import input_value, page_has_results
 from reportlake.functions.lists import is_unfiltered
+from reportlake.operators.asof import with_version_before
 
 MAX_ATTEMPTS = 4
 TIMEOUT_MILLIS = 30_000
@@ -22,14 +23,16 @@ REPORT_KEY = ["node", "form", "date_start", "date_end", "animals", "basins"]
 EXPORT_KEY = ["node", "form", "interval_start"]
 
 
-def first_answer(answers: Column) -> Column:
-    """The answer that ends a call: the first good one within the attempts
-    that are made, or NULL."""
+def good_attempt(answers: Column) -> Column:
+    """The number, from 1, of the attempt that ends a call: the first that
+    doesn't fail of those that are made. 0 if they all fail."""
 
     def good(a: Column) -> Column:
-        return (a["status"] == 200) & (F.coalesce(a["millis"], F.lit(0)) <= TIMEOUT_MILLIS)
+        answered = a["status"].isNotNull() & ~a["status"].between(400, 599)
+        return answered & (F.coalesce(a["millis"], F.lit(0)) <= TIMEOUT_MILLIS)
 
-    return F.get(F.filter(F.slice(answers, 1, MAX_ATTEMPTS), good), F.lit(0))
+    tries = F.transform(F.slice(answers, 1, MAX_ATTEMPTS), good)
+    return F.coalesce(F.array_position(tries, True), F.lit(0)).cast("int")
 
 
 def is_monthly() -> Column:
@@ -40,14 +43,17 @@ def is_monthly() -> Column:
     return whole & is_unfiltered("animals") & is_unfiltered("basins")
 
 
+def _midnight(day: Column) -> Column:
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" 00:00:00+00:00"))
+
+
 def report_object_key() -> Column:
     """Where a session's report is stored: monthly exports at the scheduled
     runs' key, others at plain dates, with a suffix that names their filters."""
     start, end = (F.date_format(c, "yyyy-MM-dd") for c in ("date_start", "date_end"))
-    midnight = F.lit(" 00:00:00+00:00")
     filters = F.concat(F.lit("_"), F.substring(F.sha2(F.to_json(F.array("animals", "basins")), 256), 1, 8))
     suffix = F.when(is_unfiltered("animals") & is_unfiltered("basins"), "").otherwise(filters)
-    dates = F.when(is_monthly(), F.concat(start, midnight, F.lit("_to_"), end, midnight)).otherwise(
+    dates = F.when(is_monthly(), F.concat(_midnight(F.col("date_start")), F.lit("_to_"), _midnight(F.col("date_end")))).otherwise(
         F.concat(start, F.lit("_to_"), end, suffix)
     )
     return F.concat("node", F.lit("/"), F.lower("form"), F.lit("/report_"), dates, F.lit(".xlsx"))
@@ -55,43 +61,58 @@ def report_object_key() -> Column:
 
 def fetch_reports(sessions: DataFrame, exchange: DataFrame) -> DataFrame:
     """Every session as a landing: its own columns, ``landing_id``,
-    ``object_key``, ``landed_at``, ``status`` and ``content``.
+    ``object_key``, ``landed_at``, ``status``, ``attempts`` and ``content``.
 
     A session is ``failed`` when the report page or the search can't be had,
     the page holds no token, or the workbook can't be had; ``empty`` when the
     search finds nothing, in which case no workbook is asked for; else ``ok``.
-    Only ``ok`` sessions have content.
+    ``attempts`` counts all that were made. Only ``ok`` sessions have content.
+    Of several records of a call the first, by id, is used.
     """
-    calls = exchange.select("session_id", "call", first_answer(F.col("answers")).alias("answer")).where("answer IS NOT NULL")
-    body = F.coalesce("answer.body", F.lit(b""))
+    calls = exchange.select("session_id", "exchange_id", "call", "answers", good_attempt(F.col("answers")).alias("attempt"))
+    answered = F.col("attempt") > 0
+    body = F.when(answered, F.coalesce(F.get("answers", F.col("attempt") - 1)["body"], F.lit(b"")))
 
     def page(call: str) -> Column:
         return F.when(F.col("call") == call, F.make_valid_utf8(body.cast("string")))
 
-    # Pages are reduced to flags before rows are shuffled; only workbooks travel.
+    def first(call: str, value: str) -> Column:
+        return F.min_by(value, F.when(F.col("call") == call, F.col("exchange_id")))
+
+    # Pages are reduced to flags before rows are shuffled; only workbooks travel,
+    # and these only if they are asked for.
     per_session = (
         calls.select(
-            "session_id",
+            "session_id", "exchange_id", "call", "attempt",
             input_value(page("token")).isNotNull().alias("has_token"),
             page_has_results(page("search")).alias("has_results"),
             F.when(F.col("call") == "export", body).alias("workbook"),
         )
         .groupBy("session_id")
         .agg(
-            F.max("has_token").alias("has_token"), F.max("has_results").alias("has_results"),
-            F.max("workbook").alias("workbook"),
+            *[first(call, "attempt").alias(f"{call}_attempt") for call in ("token", "search", "export")],
+            first("token", "has_token").alias("has_token"), first("search", "has_results").alias("has_results"),
+            first("export", "workbook").alias("workbook"),
         )
     )
-    searched = F.coalesce("has_token", F.lit(False)) & F.col("has_results").isNotNull()
-    status = (
-        F.when(~searched, "failed").when(~F.col("has_results"), "empty").when(F.col("workbook").isNull(), "failed").otherwise("ok")
-    )
+
+    def got(call: str) -> Column:
+        return F.coalesce(F.col(f"{call}_attempt") > 0, F.lit(False))
+
+    def tries(call: str) -> Column:
+        return F.when(got(call), F.col(f"{call}_attempt")).otherwise(MAX_ATTEMPTS)
+
+    searched = got("token") & F.coalesce("has_token", F.lit(False))
+    exported = searched & got("search") & F.coalesce("has_results", F.lit(True))
+    status = F.when(exported & got("export"), "ok").when(searched & got("search") & ~exported, "empty").otherwise("failed")
+    attempts = tries("token") + F.when(searched, tries("search")).otherwise(0) + F.when(exported, tries("export")).otherwise(0)
     return (
         sessions.join(per_session, "session_id", "left")
-        .withColumn("status", status)
+        .withColumns({"status": status, "attempts": attempts})
         .select(
             F.col("session_id").alias("landing_id"), report_object_key().alias("object_key"),
-            F.col("asked_at").alias("landed_at"), "status", F.when(F.col("status") == "ok", F.col("workbook")).alias("content"),
+            F.col("asked_at").alias("landed_at"), "status", "attempts",
+            F.when(F.col("status") == "ok", F.col("workbook")).alias("content"),
             *sessions.columns,
         )
     )
@@ -103,30 +124,75 @@ def sessions_for(planned: DataFrame, sessions: DataFrame) -> DataFrame:
     return sessions.where(is_monthly()).join(keys, ["node", "form", "date_start"], "left_semi")
 
 
-def monthly_exports(planned: DataFrame, landed: DataFrame) -> DataFrame:
+def monthly_exports(planned: DataFrame, landed: DataFrame, first: bool = False) -> DataFrame:
     """The landing that answers each planned export, from landings with
     ``content_bytes`` and ``content_sha256``.
 
-    Of several the latest report counts; an empty month counts where there is
+    Of several the latest report counts, or the ``first``; an empty month counts where there is
     no report, and a month that nothing answers has ``failed``.
     """
     worth = F.when(F.col("status") == "ok", 2).when(F.col("status") == "empty", 1).otherwise(0)
+    if first:
+        landed = landed.withColumn("turn", F.struct(-F.unix_micros(F.col("landed_at").cast("timestamp")), -F.col("landing_id")))
+    else:
+        landed = landed.withColumn("turn", F.struct("landed_at", "landing_id"))
     best = (
         landed.groupBy("node", "form", F.col("date_start").alias("interval_start"))
         .agg(
             F.max(
-                F.struct(worth.alias("worth"), "landed_at", "landing_id", "status", "object_key", "content_bytes", "content_sha256")
+                F.struct(worth.alias("worth"), "turn", "landing_id", "status", "content_bytes", "content_sha256")
             ).alias("best")
         )
     )
+    key = F.concat(
+        "node", F.lit("/"), F.lower("form"), F.lit("/report_"),
+        F.array_join(F.transform(F.array("interval_start", "interval_end"), _midnight), "_to_"), F.lit(".xlsx"),
+    )
     return planned.join(best, EXPORT_KEY, "left").select(
-        *EXPORT_KEY, "interval_end", F.coalesce("best.status", F.lit("failed")).alias("status"),
-        F.when(F.col("best.status") == "ok", F.col("best.object_key")).alias("object_key"),
+        *EXPORT_KEY, "interval_end", F.coalesce("best.status", F.lit("failed")).alias("status"), key.alias("object_key"),
         F.col("best.content_bytes").alias("size_bytes"), F.col("best.content_sha256").alias("sha256"),
         F.col("best.landing_id").alias("landing_id"),
     )
 
 
+def versions_at_request(sessions: DataFrame, landed: DataFrame) -> DataFrame:
+    """For each session and calendar month that it asks for, the monthly report of
+    the same node and form that was in force, if there was one.
+
+    ``landed`` holds the fetched monthly sessions. A report is in force from its session
+    until the next one that yields a report; a session never finds its own.
+    """
+    order = ["asked_at", "session_id"]
+    versions = landed.where("status = 'ok'").select("node", "form", F.col("date_start").alias("month"), *order)
+    months = F.sequence(F.trunc("date_start", "month"), F.trunc("date_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    asked = sessions.where("date_start <= date_end").select("node", "form", F.explode(months).alias("month"), *order)
+    return with_version_before(asked, versions, ["node", "form", "month"], order).select(
+        "session_id", "month", F.col("version.session_id").alias("version_id"), F.col("version.asked_at").alias("version_asked_at")
+    )
+
+
+def overdue_exports(planned: DataFrame, outcomes: DataFrame, grace_days: int = 8) -> DataFrame:
+    """The planned monthly exports that no session had finished when they were due,
+    ``grace_days`` after the month closed, with the sessions that had failed by then.
+
+    ``outcomes`` holds ``asked_at`` and ``status`` of monthly sessions. What is asked
+    later changes nothing.
+    """
+    due = planned.withColumn("due_at", F.date_add("interval_end", grace_days).cast("timestamp_ntz"))
+    asked = outcomes.select("node", "form", F.col("date_start").alias("interval_start"), F.col("asked_at").cast("timestamp_ntz").alias("asked_at"), "status")
+    in_time = F.col("asked_at") < F.col("due_at")
+    return (
+        due.join(asked, EXPORT_KEY, "left")
+        .groupBy(*EXPORT_KEY, "due_at")
+        .agg(
+            F.count(F.when(in_time & F.col("status").isin("ok", "empty"), 1)).alias("n_done"),
+            F.count(F.when(in_time & (F.col("status") == "failed"), 1)).alias("n_failed"),
+        )
+        .where("n_done = 0")
+        .select("node", "form", F.col("interval_start").alias("month"), "due_at", "n_failed")
+    )
+
+
 def store_catalog(landed: DataFrame) -> DataFrame:
     """Each stored report with its current version, and how many landings and
     different contents it has had. Reads no report bytes."""

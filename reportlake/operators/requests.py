@@ -73,7 +73,7 @@ def normalize_requests(requests: DataFrame, as_of: dt.date | str = "2025-01-01")
         .withColumn("basins", normalize_list("basins"))
         .withColumn("occurrence", F.coalesce(F.trim("occurrence"), F.lit("")))
         .withColumn("project", F.coalesce(F.trim("project"), F.lit("")))
-        .withColumn("per", F.when(per.rlike(r"^[0-9]+$"), per.try_cast("int")))
+        .withColumn("per", F.when(per.rlike(r"^[0-9]+\z"), per.try_cast("int")))
     )
     return out.withColumn(
         "fingerprint",

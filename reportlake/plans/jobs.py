@@ -25,7 +25,7 @@ from reportlake.operators import (
     sketches,
 )
 from reportlake.session import new_work_dir, read_table
-from reportlake.sources.layers import arranged, with_month
+from reportlake.sources.layers import arranged, read_layer, with_month, write_clustered
 
 SEARCH_DEFAULTS = dict(
     form="RA",
@@ -75,6 +75,14 @@ def build_silver_records(spark: SparkSession, root: str) -> DataFrame:
     return _written(records, "silver", "form", "month").select(*silver.SILVER_COLUMNS)
 
 
+def cluster_stored_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The stored Silver table, rewritten so that a search by date, basin or species
+    reads little more than what it finds. Returned as stored."""
+    path = new_work_dir(spark, "silver-clustered")
+    write_clustered(build_silver_records(spark, root), path, ["form"], ["observed_on", "basin_id", "species"])
+    return read_layer(spark, path).select(*silver.SILVER_COLUMNS)
+
+
 def search_records(spark: SparkSession, root: str) -> DataFrame:
     """The records of one portal report with the default search."""
     return search.search_records(_records(spark, root), **SEARCH_DEFAULTS)
@@ -126,6 +134,16 @@ def build_gold_monthly(spark: SparkSession, root: str) -> DataFrame:
     return _written(gold.gold_monthly_summary(_records(spark, root)).select(*gold.GOLD_COLUMNS), "gold", "form", "month")
 
 
+def totals_at_every_level(spark: SparkSession, root: str) -> DataFrame:
+    """Record totals of every form, basin and species, up to the grand total."""
+    return gold.totals_at_every_level(_records(spark, root))
+
+
+def monthly_counts_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly record counts as each landing changed them."""
+    return gold.monthly_counts_as_known(silver.valid_rows(_clean(spark, root)))
+
+
 def gold_with_names(spark: SparkSession, root: str) -> DataFrame:
     g = gold.gold_monthly_summary(_records(spark, root))
     return gold.gold_with_names(g, read_table(spark, root, "basin_catalog"), read_table(spark, root, "taxa"))

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportlake.operators import bronze, portal, raw, search, silver
+from reportlake.operators import bronze, gold, portal, raw, search, silver
 from reportlake.plans.jobs import AS_OF, CALENDAR_START
 from reportlake.plans.lakehouse import layer_paths, refresh_batch
 from reportlake.plans.sql_views import REPORT_ROWS_SQL, query_lakehouse
-from reportlake.session import new_work_dir, read_table
+from reportlake.session import new_work_dir, read_table, stored
 from reportlake.sources.layers import read_layer
-from reportlake.sources.raw_store import read_raw, write_raw
+from reportlake.sources.raw_store import land_raw_reports, read_raw, write_raw
+from reportlake.sources.report_files import read_search_workbooks, write_search_workbooks
 
 
 def _fetched(spark: SparkSession, root: str) -> DataFrame:
@@ -31,12 +32,13 @@ def _landed(spark: SparkSession, fetched: DataFrame) -> DataFrame:
     return read_raw(spark, path)
 
 
-def export_months(spark: SparkSession, root: str, planned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def export_months(spark: SparkSession, root: str, planned: DataFrame, first: bool = False) -> tuple[DataFrame, DataFrame]:
     """Fetch and land what the portal has of the planned monthly exports.
-    Returns one row per planned export, and the landings that answer them."""
+    Returns one row per planned export, and the landings that answer them: the
+    latest reports, or the ``first``."""
     sessions = portal.sessions_for(planned, read_table(spark, root, "portal_sessions"))
     landed = _landed(spark, portal.fetch_reports(sessions, read_table(spark, root, "portal_exchange")))
-    exports = portal.monthly_exports(planned, landed)
+    exports = portal.monthly_exports(planned, landed, first)
     return exports, landed.join(exports.select("landing_id"), "landing_id", "left_semi")
 
 
@@ -45,23 +47,32 @@ def _closed_months(spark: SparkSession, root: str) -> DataFrame:
     return raw.planned_months(nodes, forms, CALENDAR_START, AS_OF)
 
 
-def build_lake(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    """Export every closed month and build all layers from the workbooks.
-    Returns the lake's folder and its landings."""
-    _, landed = export_months(spark, root, _closed_months(spark, root))
+def build_lake(spark: SparkSession, root: str, first: bool = False) -> tuple[str, DataFrame]:
+    """Export every closed month and build all layers from the workbooks, as they
+    stand or as they were ``first`` reported. Returns the lake's folder and its landings."""
+    _, landed = export_months(spark, root, _closed_months(spark, root), first)
     lake = new_work_dir(spark, "lake")
     refresh_batch(spark, None, landed, read_table(spark, root, "taxa"), lake)
     return lake, landed
 
 
 def fetch_reports(spark: SparkSession, root: str) -> DataFrame:
-    """How every session ended, with size and digest of its report."""
-    return raw.content_digest(_fetched(spark, root)).select("session_id", "status", "object_key", "size_bytes", "sha256")
+    """How every session ended, after how many attempts, with size and digest of
+    its report."""
+    return raw.content_digest(_fetched(spark, root)).select("session_id", "status", "attempts", "size_bytes", "sha256")
 
 
 def scheduled_monthly_export(spark: SparkSession, root: str) -> DataFrame:
     """The export of every active form and closed month, as landed."""
-    return export_months(spark, root, _closed_months(spark, root))[0].drop("landing_id")
+    return export_months(spark, root, _closed_months(spark, root))[0].select(
+        *portal.EXPORT_KEY, "interval_end", "status", "object_key", F.col("landing_id").alias("session_id"), "size_bytes", "sha256"
+    )
+
+
+def report_version_at_request(spark: SparkSession, root: str) -> DataFrame:
+    """The stored monthly reports that were in force when each session asked."""
+    sessions, exchange = read_table(spark, root, "portal_sessions"), read_table(spark, root, "portal_exchange")
+    return portal.versions_at_request(sessions, portal.fetch_reports(sessions.where(portal.is_monthly()), exchange))
 
 
 def portal_to_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -72,6 +83,12 @@ def portal_to_gold(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gold_build_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What repeated exports have changed in Gold since it was first published."""
+    before, after = (read_layer(spark, layer_paths(build_lake(spark, root, first)[0])["gold"]) for first in (True, False))
+    return gold.build_changes(before, after)
+
+
 def query_stored_layers(spark: SparkSession, root: str) -> DataFrame:
     """What became of the rows of each monthly report, asked in SQL."""
     lake, landed = build_lake(spark, root)
@@ -106,6 +123,43 @@ def backfill_from_portal(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _found(spark: SparkSession, lake: str, sessions: DataFrame) -> DataFrame:
+    """The stored Silver records that each session's search finds."""
+    asked = sessions.select(
+        F.col("session_id").alias("request_id"), *portal.REPORT_KEY, F.lit("").alias("occurrence"), F.lit("").alias("project")
+    )
+    return search.match_requests(read_layer(spark, layer_paths(lake)["silver"]).select(*search.RECORD_COLUMNS), asked)
+
+
+def export_search_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Every search of the portal answered from the lakehouse by a workbook file.
+    Returns what the files hold."""
+    lake, _ = build_lake(spark, root)
+    files = new_work_dir(spark, "workbooks")
+    written = write_search_workbooks(_found(spark, lake, read_table(spark, root, "portal_sessions")), files)
+    if not stored(written, "workbook-list").count():
+        spark.createDataFrame([], "none int").write.parquet(files)
+    return read_search_workbooks(spark, files)
+
+
+def single_report_export(
+    spark: SparkSession, root: str, date_start: str | None = None, date_end: str | None = None,
+    form: str = "RA", animals: str = "all_records", basins: str = "all_records",
+) -> DataFrame:
+    """One export on demand, landed in a raw store of its own: one row with its
+    outcome, or none if the record has no such session. Without dates, those of the
+    latest session that asked for the rest."""
+    sessions = read_table(spark, root, "portal_sessions").where(
+        (F.col("form") == form) & (F.col("animals") == animals) & (F.col("basins") == basins)
+    )
+    for column, day in (("date_start", date_start), ("date_end", date_end)):
+        if day is not None:
+            sessions = sessions.where(F.col(column) == F.lit(day).cast("date"))
+    latest = sessions.orderBy(F.desc("asked_at"), F.desc("session_id")).limit(1)
+    fetched = portal.fetch_reports(latest, read_table(spark, root, "portal_exchange"))
+    return land_raw_reports(spark, fetched, new_work_dir(spark, "raw"))
+
+
 def reconcile_portal_exports(spark: SparkSession, root: str) -> DataFrame:
     """Whether each readable report holds the records that its search finds in
     the Silver built from the monthly exports."""
@@ -117,9 +171,5 @@ def reconcile_portal_exports(spark: SparkSession, root: str) -> DataFrame:
     decoded = spark.read.schema(decoded.schema).parquet(path)
     unreadable = decoded.where("error IS NOT NULL").select("landing_id")
     readable = reports.drop("content").join(unreadable, "landing_id", "left_anti")
-    asked = readable.select(
-        F.col("session_id").alias("request_id"), *portal.REPORT_KEY, F.lit("").alias("occurrence"), F.lit("").alias("project")
-    )
-    records = read_layer(spark, layer_paths(lake)["silver"]).select(*search.RECORD_COLUMNS)
-    expected = search.match_requests(records, asked).select(F.col("request_id").alias("session_id"), "record_id")
+    expected = _found(spark, lake, readable).select(F.col("request_id").alias("session_id"), "record_id")
     return portal.reconcile_exports(readable, _valid_ids(decoded, read_table(spark, root, "taxa"), "session_id"), expected)

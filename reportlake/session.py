@@ -35,6 +35,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/reportlake-{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared folder and read it back.
+    Lost executors then cost no earlier work, and values that depend on how rows lay
+    in tasks stay as they are."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

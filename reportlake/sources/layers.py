@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _literal(value) -> str:
@@ -82,6 +83,61 @@ def arranged(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
 
 
+def _as_number(df: DataFrame, column: str) -> Column:
+    """Values as numbers in the same order: days, numbers, or the first bytes of a text."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.DateType):
+        return F.unix_date(column).cast("double")
+    if isinstance(kind, T.StringType):
+        start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
+        return F.conv(start, 16, 10).cast("double")
+    return F.col(column).cast("double")
+
+
+def curve_position(df: DataFrame, columns: list[str], bits: int = 6) -> Column:
+    """The place of a row on a Z-order curve through ``columns``.
+
+    Each column is cut into 2^``bits`` parts of about equal rows, and the bits of the parts
+    are interleaved, so rows near each other on the curve are near in every column.
+    """
+    parts = 1 << bits
+    shares = F.array(*[F.lit(i / parts) for i in range(1, parts)])
+    numbers = {c: _as_number(df, c) for c in columns}
+    cuts = df.agg(*[F.percentile_approx(n, shares).alias(c) for c, n in numbers.items()]).first()
+
+    def part_of(column: str) -> Column:
+        """The number of cuts below a value, spread over all bits so that a column of
+        few values counts as much as the others. None are below NULL."""
+        bounds = sorted(set(cuts[column] or []))
+        below = F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda bound: bound < numbers[column])
+        return F.floor(F.size(below) * parts / (len(bounds) + 1)).cast("int")
+
+    place = F.lit(0)
+    for i, column in enumerate(columns):
+        part = part_of(column)
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(part, bit).bitwiseAND(1), bit * len(columns) + i)
+    return place
+
+
+def write_clustered(
+    df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str], page_rows: int = 2000, block_bytes: int = 64 << 20
+) -> None:
+    """Store ``df`` so that a filter on any of ``cluster_by`` skips most of it.
+
+    Rows lie along a space-filling curve, so the files, row groups and pages of the
+    table each hold a narrow range of every column, and Spark's scan skips those whose
+    range a filter excludes. ``page_rows`` and ``block_bytes`` set how fine they are.
+    """
+    placed = df.withColumn("curve", curve_position(df, cluster_by))
+    order = [*partition_by, "curve"]
+    (
+        placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve").write.mode("overwrite")
+        .option("parquet.page.row.count.limit", page_rows).option("parquet.block.size", block_bytes)
+        .partitionBy(*partition_by).parquet(path)
+    )
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored layer; partition columns come back from the folder
     names, so filters on them prune whole partitions."""

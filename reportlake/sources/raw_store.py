@@ -69,7 +69,8 @@ def land_raw_reports(spark: SparkSession, reports: DataFrame, root: str) -> Data
     read back from the table: one row per landing with its key, form, status,
     byte length and SHA-256 (NULL for NULL content)."""
     batch = write_raw(reports, root)
-    landed = spark.read.parquet(root).where(F.col("landing_batch") == batch)
+    schema = with_facts(reports).withColumn("landing_batch", F.lit(batch)).schema
+    landed = spark.read.schema(schema).parquet(root).where(F.col("landing_batch") == batch)
     return landed.select(
         "landing_id", "object_key", "form", "status",
         F.col("content_bytes").alias("size_bytes"),

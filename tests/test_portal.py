@@ -1,5 +1,6 @@
 """Reports of the recorded portal, against a plain reading of the record."""
 
+import datetime as dt
 import hashlib
 from collections import defaultdict
 
@@ -15,23 +16,31 @@ from reportlake.streaming import monitors
 
 
 def _outcomes(root):
-    """(status, content) of every session, one call after another."""
-    calls = {(r["session_id"], r["call"]): r["answers"] for r in pq.read_table(f"{root}/portal_exchange.parquet").to_pylist()}
+    """(session, status, content) of every session, one call after another. The
+    session gets its number of ``attempts``."""
+    calls = {}
+    for r in sorted(pq.read_table(f"{root}/portal_exchange.parquet").to_pylist(), key=lambda r: r["exchange_id"]):
+        calls.setdefault((r["session_id"], r["call"]), r["answers"])
 
     def ask(session, call):
-        for a in (calls.get((session, call)) or [])[:4]:
-            if a["status"] == 200 and a["millis"] <= 30_000:
+        answers = calls.get((session["session_id"], call)) or []
+        for a in (answers + [None] * 4)[:4]:
+            session["attempts"] += 1
+            if a and a["status"] is not None and not 400 <= a["status"] <= 599 and (a["millis"] or 0) <= 30_000:
                 return a["body"] or b""
         return None
 
     out = {}
     for s in pq.read_table(f"{root}/portal_sessions.parquet").to_pylist():
-        token, search, book = (ask(s["session_id"], c) for c in ("token", "search", "export"))
-        if token is None or html.first_input_value(token.decode()) is None or search is None:
+        s["attempts"] = 0
+        token = ask(s, "token")
+        search = None if token is None or html.first_input_value(token.decode()) is None else ask(s, "search")
+        if search is None:
             out[s["session_id"]] = s, "failed", None
         elif html.has_marker(search.decode()):
             out[s["session_id"]] = s, "empty", None
         else:
+            book = ask(s, "export")
             out[s["session_id"]] = s, "failed" if book is None else "ok", book
     return out
 
@@ -52,8 +61,78 @@ def record(request, sf001, odd):
 
 def test_fetched_reports(spark, record):
     root, expected = record
-    got = {r["session_id"]: (r["status"], r["sha256"]) for r in jobs.fetch_reports(spark, root).collect()}
-    assert got == {i: (st, None if c is None else hashlib.sha256(c).hexdigest()) for i, (_, st, c) in expected.items()}
+    got = {r["session_id"]: tuple(r)[1:] for r in jobs.fetch_reports(spark, root).collect()}
+    assert got == {
+        i: (st, s["attempts"], *((None, None) if c is None else (len(c), hashlib.sha256(c).hexdigest()))) for i, (s, st, c) in expected.items()
+    }
+
+
+def _next_month(day):
+    return (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+
+def _monthly(outcomes):
+    """(session, status, content) by node, form and month, in order of time."""
+    found = defaultdict(list)
+    for s, status, content in sorted(outcomes.values(), key=lambda o: (o[0]["asked_at"], o[0]["session_id"])):
+        whole = s["date_start"].day == 1 and s["date_end"] == _next_month(s["date_start"])
+        if whole and (s["animals"], s["basins"]) == ("all_records", "all_records"):
+            found[s["node"], s["form"], s["date_start"]].append((s, status, content))
+    return found
+
+
+def _planned(root, outcomes):
+    forms = {r["form"] for r in pq.read_table(f"{root}/form_catalog.parquet").to_pylist() if r["active"]}
+    nodes = {s["node"] for s, _, _ in outcomes.values()}
+    return [(n, f, dt.date(y, m, 1)) for n in nodes for f in forms for y in range(2015, 2025) for m in range(1, 13)]
+
+
+def test_monthly_exports(spark, record):
+    root, outcomes = record
+    monthly, expected = _monthly(outcomes), {}
+    for node, form, month in _planned(root, outcomes):
+        sessions = monthly[node, form, month]
+        status = next((x for x in ("ok", "empty") if any(st == x for _, st, _ in sessions)), "failed")
+        s, _, content = next((s for s in reversed(sessions) if s[1] == status), ({"session_id": None}, None, None))
+        end = _next_month(month)
+        key = f"{node}/{form.lower()}/report_{month} 00:00:00+00:00_to_{end} 00:00:00+00:00.xlsx"
+        facts = (None, None) if content is None else (len(content), hashlib.sha256(content).hexdigest())
+        expected[node, form, month] = end, status, key, s["session_id"], *facts
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.scheduled_monthly_export(spark, root).collect()}
+    assert got == expected
+
+
+def test_report_versions_at_request(spark, record):
+    root, outcomes = record
+    monthly, expected = _monthly(outcomes), {}
+    for i, (s, _, _) in outcomes.items():
+        month = s["date_start"].replace(day=1)
+        while s["date_start"] <= s["date_end"] and month <= s["date_end"]:
+            place = s["asked_at"], i
+            before = [v for v, st, _ in monthly[s["node"], s["form"], month] if st == "ok" and (v["asked_at"], v["session_id"]) < place]
+            expected[i, month] = (before[-1]["session_id"], before[-1]["asked_at"]) if before else (None, None)
+            month = _next_month(month)
+    rows = jobs.report_version_at_request(spark, root).collect()
+    assert len(rows) == len(expected) and {tuple(r)[:2]: tuple(r)[2:] for r in rows} == expected
+
+
+def test_overdue_exports_of_a_stream(spark, record):
+    root, outcomes = record
+    monthly, expected = _monthly(outcomes), {}
+    for key in _planned(root, outcomes):
+        due = dt.datetime.combine(_next_month(key[2]), dt.time()) + dt.timedelta(days=8)
+        in_time = [status for s, status, _ in monthly[key] if s["asked_at"].replace(tzinfo=None) < due]
+        if not {"ok", "empty"} & set(in_time):
+            expected[key] = due, len(in_time)
+    work = new_work_dir(spark, "overdue-test")
+    read_table(spark, root, "portal_sessions").repartition(5).write.parquet(f"{work}/sessions")
+    exchange, forms = read_table(spark, root, "portal_exchange"), read_table(spark, root, "form_catalog")
+    monitors.start_overdue_exports(spark, f"{work}/sessions", exchange, f"{work}/out", f"{work}/checkpoint", 2).awaitTermination()
+    late = monitors.read_overdue_exports(spark, f"{work}/out", forms, "2015-01-01", "2025-01-01").collect()
+    assert {tuple(r)[:3]: (r["due_at"], r["n_failed"]) for r in late} == expected
+    now = dt.datetime(2019, 6, 9)
+    known = monitors.read_overdue_exports(spark, f"{work}/out", forms, "2015-01-01", "2025-01-01", str(now))
+    assert {tuple(r)[:3] for r in known.collect()} == {k for k, (due, _) in expected.items() if due <= now}
 
 
 def test_catalog_of_stored_reports(spark, record):

@@ -89,7 +89,7 @@ THIS SOFTWARE.""",
 # a line of the terms, and the terms of some licences hold notices of their own.
 COPYRIGHT_LINE = (
     r"(?im)^[^\p{L}\p{N}\n(©]*(?:copyright[ \t]*(?:\(c\)|©)?[ \t,]*[0-9]{4}|(?:\(c\)|©)[ \t]*(?:copyright[ \t]*)?[0-9]{4}"
-    r"|copyright[ \t]*(?:\(c\)|©)[ \t]*(?=\p{L})|©[ \t]*(?=\p{L}))(?![\s\S]{0,60}(?:free\s+software\s+foundation|your\s+name)).*$"
+    r"|copyright[ \t]*(?:\(c\)|©)[ \t]*(?=\p{L})|©[ \t]*(?=\p{L}))(?![0-9,.\s-]*(?:free\s+software\s+foundation|year\s+your\s+name)).*$"
 )
 
 

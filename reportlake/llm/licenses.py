@@ -85,6 +85,8 @@ THIS SOFTWARE.""",
     ],
 }
 
+START_CHARS = 48
+
 # A line with a year or an owner behind the sign. Words like "copyright notice" may begin
 # a line of the terms, and the terms of some licences hold notices of their own.
 COPYRIGHT_LINE = (
@@ -128,6 +130,20 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "license_id string, text string")
 
 
+def _first_word(text: Column) -> Column:
+    return F.substring_index(text, " ", 1)
+
+
+def _may_begin_with(words: set[str]) -> Column:
+    """Whether the canonical form of ``text`` may begin with one of ``words``, from
+    its first characters alone. Most lines fail here and need no full comparison."""
+    start = canonical(F.substring("text", 1, START_CHARS))
+    # Notices and spellings of two words may be cut short by the end of the start.
+    open_ended = {"", "copyright", "c", *(variant.split()[0] for variant, _ in EQUAL_SPELLINGS if " " in variant)}
+    cut_off = (F.length("text") > START_CHARS) & ~F.contains(start, F.lit(" "))
+    return cut_off | _first_word(start).isin(*sorted(words | open_ended))
+
+
 def license_matches(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ``line``, ``license_id``) for every known text that a document
     holds: ``line`` counts from 1, and is 0 where the whole text matches."""
@@ -138,10 +154,12 @@ def license_matches(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id"
         .select("license_id", digest.alias("digest"))
         .distinct()
     )
+    heads = {r["head"] for r in licenses.select(_first_word(canonical(F.col("text"))).alias("head")).distinct().collect()}
     units = F.concat(F.array("text"), F.split("text", "\n"))
     return (
         docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
         .select("id", F.posexplode(units).alias("line", "text"))
+        .where(_may_begin_with(heads))
         .select("id", "line", digest.alias("digest"))
         .join(known, "digest")
         .select(F.col("id").alias(id_col), "line", "license_id")

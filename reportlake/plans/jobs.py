@@ -83,9 +83,10 @@ def cluster_stored_silver(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, path).select(*silver.SILVER_COLUMNS)
 
 
-def search_records(spark: SparkSession, root: str) -> DataFrame:
-    """The records of one portal report with the default search."""
-    return search.search_records(_records(spark, root), **SEARCH_DEFAULTS)
+def search_records(spark: SparkSession, root: str, **parameters: str) -> DataFrame:
+    """The records of one portal report: the default search, but for the given
+    parameters (see :func:`search.search_records`)."""
+    return search.search_records(_records(spark, root), **{**SEARCH_DEFAULTS, **parameters})
 
 
 def filter_form(spark: SparkSession, root: str) -> DataFrame:

@@ -1,32 +1,42 @@
-"""Toxicity scores from a support vector machine on a subsequence kernel.
+"""Toxicity scores from a support vector machine on a subsequence kernel,
+trained on labelled texts.
 
 The kernel compares two words by the letters they share in order, however many
 others lie between: each common subsequence of three letters counts, and less
 the further it stretches. "i.d.i.o.t" and "idiiot" are thus close to "idiot".
-Words are mapped through their kernel values with a set of landmark words
-(Nyström's method), and a linear machine is trained on that. A text is as toxic
-as its worst word, and the distance of that word from the margin is turned into
-a probability on whole labelled texts.
-
-The words to learn from come from a bounded sample of labelled texts: those far
-commoner in toxic texts than in others, against words of clean texts, among
-them the ones that earlier rounds mistook. Every word is scored by one table
-of weights, since a sum of kernels is linear in the subsequences.
-
-Odd rows: a NULL or empty text, or one without words of three letters, scores
-as the mildest text. Labels without text, or with a NULL label, teach nothing;
-without labels of both kinds every score is the share of toxic labels.
+Runs of three words are compared in the same way by the pairs of words they
+share, which tells threats made of ordinary words. Both are mapped through
+their kernel values with a set of landmarks (Nyström's method), and one linear
+machine is trained on that.
+
+A text is as toxic as its worst word or run of words. Only whole texts carry
+labels, so training goes in rounds: every labelled text names its worst part
+under the machine so far, and the next machine learns from these parts. The
+distance of a text from the margin is then turned into a probability.
+
+Words score by one table of weights, since a sum of kernels is linear in the
+subsequences; the same holds for runs and their pairs.
+
+Odd rows: a NULL or empty text, or one without letters and digits, scores as
+the mildest text. Repeated rows score alike, texts of any length are read
+whole, and no documents give no scores. Labels without text, or with a NULL
+label, teach nothing; without labels of both kinds, or without any word that toxic
+texts use more, every score is the share of toxic labels.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from reportlake.llm.tokens import blocks
@@ -37,12 +47,11 @@ WORD_CHARS = 16
 LANDMARKS = 256
 PENALTY = 1e-4
 SAMPLE_TEXTS = 3000
-SAMPLE_WORDS = 100_000
-# Clean words in the first round of training.
-FIRST_CLEAN = 4000
-# A toxic word has so many uses in toxic texts at least, and is so many times commoner there.
-LEAST_USES = 3
-LEAST_RATIO = 15
+# Ordinary words that every round of training learns as clean.
+BACKGROUND = 4000
+ROUNDS = 4
+# Parts that a clean text names in each round.
+NAMED = 5
 # Words that a task remembers, some 15 MB, and words that it looks at together.
 KEPT_WORDS = 100_000
 BLOCK_WORDS = 512
@@ -50,6 +59,7 @@ MILDEST = -10.0
 
 LETTER_BY_LETTER = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 SEPARATORS = r"[\s\p{Punct}]+"
+PLAIN_WORD = re.compile(r"[^\W_]+")
 
 
 def instances(text: str) -> set[str]:
@@ -100,18 +110,13 @@ class Subsequences:
     def _square(codes: np.ndarray) -> np.ndarray:
         """The kernel of every word with itself, by dynamic programming over
         the positions of the two copies."""
-        n, size = codes.shape
         same = (codes[:, :, None] == codes[:, None, :]).astype(np.float64)
+        # Sums over all earlier positions, decayed by the distance to them.
+        back = np.subtract.outer(np.arange(codes.shape[1]), np.arange(codes.shape[1])) - 1
+        earlier = np.where(back >= 0, DECAY ** np.maximum(back, 0), 0.0)
         ending = same
         for _ in range(2):
-            # Sums over all earlier pairs of positions, decayed by the distance to them.
-            before = np.zeros((n, size, size))
-            rows = np.zeros((n, size, size))
-            for i in range(1, size):
-                rows[:, i] = DECAY * rows[:, i - 1] + ending[:, i - 1]
-            for j in range(1, size):
-                before[:, :, j] = DECAY * before[:, :, j - 1] + rows[:, :, j - 1]
-            ending = same * before
+            ending = same * (earlier @ (ending @ earlier.T))
         return ending.sum(axis=(1, 2))
 
 
@@ -151,35 +156,96 @@ def train_linear(x: np.ndarray, y: np.ndarray, uses: np.ndarray, penalty: float
     return w
 
 
-def fit_words(toxic: dict[str, int], clean: list[str]) -> tuple[np.ndarray, float]:
-    """The weight of every subsequence, and the bias, from toxic words with
-    their uses, commonest first, and clean words in random order."""
-    kernel = Subsequences()
-    landmarks = list(toxic)[: LANDMARKS // 2] + clean[: LANDMARKS // 2]
-    table = landmark_table(kernel, landmarks)
-    values, vectors = np.linalg.eigh(kernel_values(kernel, landmarks, table))
+class Runs:
+    """Vectors of runs of three words over the pairs of words in them, of
+    length one; words that no landmark holds are left out."""
+
+    STEPS = ((0, 1, 1.0), (1, 2, 1.0), (0, 2, DECAY))
+    LENGTH = (2 + DECAY**2) ** 0.5
+
+    def __init__(self, landmarks: list[str]):
+        self.landmarks = landmarks
+        self.code = {w: i + 1 for i, w in enumerate(dict.fromkeys(" ".join(landmarks).split()))}
+        self.size = len(self.code) + 1
+
+    def pairs(self, run: str) -> dict[int, float]:
+        codes = [self.code.get(w, 0) for w in run.split()]
+        found: dict[int, float] = {}
+        for i, j, weight in self.STEPS:
+            if codes[i] and codes[j]:
+                pair = codes[i] * self.size + codes[j]
+                found[pair] = found.get(pair, 0.0) + weight / self.LENGTH
+        return found
+
+    def kernel_values(self, runs: list[str]) -> np.ndarray:
+        """Kernel of every run with every landmark."""
+        out = np.zeros((len(runs), len(self.landmarks)))
+        holders: dict[int, list[tuple[int, float]]] = {}
+        for k, landmark in enumerate(self.landmarks):
+            for pair, weight in self.pairs(landmark).items():
+                holders.setdefault(pair, []).append((k, weight))
+        for i, run in enumerate(runs):
+            for pair, weight in self.pairs(run).items():
+                for k, other in holders.get(pair, ()):
+                    out[i, k] += weight * other
+        return out
+
+    def weights(self, alpha: np.ndarray) -> dict[tuple[str, str], float]:
+        """The weight of every pair of words, from those of the landmarks."""
+        words = ["", *self.code]
+        total: dict[tuple[str, str], float] = {}
+        for landmark, a in zip(self.landmarks, alpha.tolist()):
+            for pair, weight in self.pairs(landmark).items():
+                key = words[pair // self.size], words[pair % self.size]
+                total[key] = total.get(key, 0.0) + a * weight
+        return total
+
+
+class Model(NamedTuple):
+    """Weights of letter subsequences and of pairs of words, and the bias."""
+
+    letters: np.ndarray
+    pairs: dict[tuple[str, str], float]
+    bias: float
+
+
+def nystrom(gram: np.ndarray) -> np.ndarray:
+    """The map from kernel values with the landmarks to plain coordinates."""
+    values, vectors = np.linalg.eigh(gram)
     good = values > 1e-6
-    project = vectors[:, good] / np.sqrt(values[good])
-
-    def features(words: list[str]) -> np.ndarray:
-        return np.hstack([kernel_values(kernel, words, table) @ project, np.ones((len(words), 1))])
-
-    x = np.vstack([features(list(toxic)), features(clean[:FIRST_CLEAN])])
-    y = np.repeat([1.0, -1.0], [len(toxic), len(x) - len(toxic)])
-    uses = np.append(np.array([*toxic.values()], float), np.ones(len(x) - len(toxic)))
-    used = set(range(min(len(clean), FIRST_CLEAN)))
-    for _ in range(4):
-        w = train_linear(x, y, uses)
-        weights, bias = table @ (project @ w[:-1]), float(w[-1])
-        # Clean words on the wrong side or near it join the next round.
-        mistaken = sorted(set(np.flatnonzero(word_margins(kernel, clean, weights, bias) > -0.5).tolist()) - used)
-        if not mistaken:
-            break
-        used.update(mistaken)
-        x = np.vstack([x, features([clean[i] for i in mistaken])])
-        y = np.append(y, np.full(len(mistaken), -1.0))
-        uses = np.append(uses, np.ones(len(mistaken)))
-    return weights, bias
+    return vectors[:, good] / np.sqrt(values[good])
+
+
+class Trainer:
+    """Fits machines to parts of texts: single words, or runs of three words
+    with blanks between."""
+
+    def __init__(self, words: list[str], runs: list[str]):
+        self.kernel, self.runs = Subsequences(), Runs(runs)
+        self.table = landmark_table(self.kernel, words)
+        self.by_letters = nystrom(kernel_values(self.kernel, words, self.table))
+        self.by_words = nystrom(self.runs.kernel_values(runs))
+        self.known: dict[str, np.ndarray] = {}
+
+    def features(self, parts: list[str]) -> np.ndarray:
+        new = [p for p in dict.fromkeys(parts) if p not in self.known]
+        words, runs = [p for p in new if " " not in p], [p for p in new if " " in p]
+        split = self.by_letters.shape[1]
+        x = np.zeros((len(new), split + self.by_words.shape[1] + 1))
+        x[: len(words), :split] = kernel_values(self.kernel, words, self.table) @ self.by_letters
+        x[len(words) :, split:-1] = self.runs.kernel_values(runs) @ self.by_words
+        x[:, -1] = 1
+        self.known.update(zip(words + runs, x))
+        return np.stack([self.known[p] for p in parts])
+
+    def fit(self, toxic: dict[str, float], clean: dict[str, float]) -> Model:
+        """A machine from parts of toxic and of clean texts with their weights."""
+        x = self.features([*toxic, *clean])
+        y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+        w = train_linear(x, y, np.array([*toxic.values(), *clean.values()], float))
+        split = self.by_letters.shape[1]
+        pairs = self.runs.weights(self.by_words @ w[split:-1])
+        return Model(self.table @ (self.by_letters @ w[:split]), pairs, float(w[-1]))
 
 
 def word_margins(kernel: Subsequences, words: list[str], weights: np.ndarray, bias: float) -> np.ndarray:
@@ -189,22 +255,40 @@ def word_margins(kernel: Subsequences, words: list[str], weights: np.ndarray, bi
     return margins
 
 
-class WordScorer:
+class TextScorer:
     """Margins of texts, remembering the words it has met."""
 
-    def __init__(self, weights: np.ndarray, bias: float):
-        self.weights, self.bias = weights, bias
+    def __init__(self, model: Model):
+        self.model = model
         self.kernel = Subsequences()
         self.known: dict[str, float] = {}
+        self.code = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for pair in model.pairs for w in pair))}
+        self.pairs = np.zeros((len(self.code) + 1,) * 2)
+        for (a, b), weight in model.pairs.items():
+            self.pairs[self.code[a], self.code[b]] = weight / Runs.LENGTH
 
-    def margins(self, texts: list[str]) -> list[float]:
-        """The margin of the worst word of each text."""
+    def worst_parts(self, texts: list[str], count: int = 1) -> list[list[tuple[float, str]]]:
+        """The worst parts of each text after their margins, worst first."""
         found = [instances(text) for text in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         new = list(set().union(*found) - self.known.keys())
-        self.known.update(zip(new, word_margins(self.kernel, new, self.weights, self.bias).tolist()))
-        return [max(map(self.known.__getitem__, words), default=MILDEST) for words in found]
+        self.known.update(zip(new, word_margins(self.kernel, new, self.model.letters, self.model.bias).tolist()))
+        worst = []
+        for text, words in zip(texts, found):
+            parts = [(self.known[w], w) for w in heapq.nlargest(count, words, self.known.__getitem__)] or [(MILDEST, "")]
+            worst.append(sorted([*parts, self.worst_run(text)], reverse=True)[:count] if self.code else parts)
+        return worst
+
+    def worst_run(self, text: str) -> tuple[float, str]:
+        """The worst run of three words, if any is worse than unknown ones."""
+        words = PLAIN_WORD.findall(text.lower())
+        codes = np.fromiter((self.code.get(w, 0) for w in words), np.int64, len(words))
+        if np.count_nonzero(codes) < 2 or len(words) < 3:
+            return MILDEST, ""
+        total = sum(weight * self.pairs[codes[i : len(codes) - 2 + i], codes[j : len(codes) - 2 + j]] for i, j, weight in Runs.STEPS)
+        at = int(total.argmax())
+        return (self.model.bias + float(total[at]), " ".join(words[at : at + 3])) if total[at] > 0 else (MILDEST, "")
 
 
 def fit_probability(margin: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -222,20 +306,77 @@ def fit_probability(margin: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -
     return float(beta[0]), float(beta[1])
 
 
-def _scorer(weights: np.ndarray, bias: float, slope: float, offset: float, spark):
-    model = spark.sparkContext.broadcast((weights, bias))
+def _scorer(model: Model, slope: float, offset: float, spark):
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = WordScorer(*model.value)
+        scorer = TextScorer(shared.value)
         for batch in batches:
-            margins = [m for block in blocks(batch) for m in scorer.margins(block)]
+            margins = [m for block in blocks(batch) for (m, _), *_ in scorer.worst_parts(block)]
             z = slope * np.array(margins) + offset
             yield pa.array(1 / (1 + np.exp(-np.clip(z, -700, 700))))
 
     return score.asNondeterministic()
 
 
+def _worst_parts(sample: DataFrame, model: Model) -> pd.DataFrame:
+    """Label, margin and worst parts of every text of the sample."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = TextScorer(shared.value)
+        for batch in batches:
+            found = [parts for block in blocks(batch["text"]) for parts in scorer.worst_parts(block, NAMED)]
+            columns = [batch["toxic"], pa.array([p[0][0] for p in found], pa.float64())]
+            names = pa.array([[name for _, name in p if name] for p in found], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*columns, names], ["toxic", "margin", "parts"])
+
+    return sample.select("toxic", "text").mapInArrow(worst, "toxic int, margin double, parts array<string>").toPandas()
+
+
+def _telling_parts(sample: DataFrame) -> tuple[dict[str, float], dict[str, float], list[str]]:
+    """First guess: the words and the runs of three words that toxic texts use
+    more than chance explains, with weights, and other words of clean texts.
+
+    A use counts once for each three words that follow, so that copies of a
+    text don't add up. The weight is the (bounded) logarithm of the chance of so many
+    uses, times the share of uses beyond the expected. Of the runs only those
+    stay that chance would not bring about among so many.
+    """
+    words = F.filter(F.split(F.lower("text"), SEPARATORS), lambda w: w != "")
+    places = F.arrays_zip(*(F.slice("words", k, F.size("words")).alias(f"w{k}") for k in range(1, 7)))
+    uses = sample.select("toxic", words.alias("words")).select("toxic", F.explode(places).alias("at")).select("toxic", "at.*")
+
+    def counted(part: Column, *following: str) -> DataFrame:
+        distinct = uses.select("toxic", part.alias("part"), F.xxhash64(*following).alias("following")).distinct()
+        return distinct.groupBy("part").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
+
+    def best(counts: DataFrame) -> list[Row]:
+        expected = F.col("n") * share
+        chance = F.col("bad") * F.log(F.col("bad") / expected) - (F.col("bad") - expected)
+        weight = chance * (F.col("bad") - expected) / F.col("n")
+        more = counts.where(F.col("bad") > expected).select("part", chance.alias("chance"), weight.alias("weight"))
+        return more.orderBy(F.desc("weight"), "part").limit(LANDMARKS // 2).collect()
+
+    single = counted(F.col("w1"), "w2", "w3", "w4").where(F.length("part") <= WORD_CHARS).persist()
+    share = single.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
+    toxic = {r["part"]: r["weight"] for r in best(single)} if 0 < share < 1 else {}
+    # The commonest words of clean texts, then any.
+    drawn = [
+        r["part"]
+        for order, count in ((F.desc("n"), LANDMARKS // 4), (F.xxhash64("part"), BACKGROUND))
+        for r in single.where("n > bad").orderBy(order, "part").limit(count).collect()
+    ]
+    single.unpersist()
+    clean = [word for word in dict.fromkeys(drawn) if word not in toxic]
+    if not toxic or not clean:
+        return {}, {}, []
+    seen = Observation()
+    runs = best(counted(F.concat_ws(" ", "w1", "w2", "w3"), "w4", "w5", "w6").where("part LIKE '% % %'").observe(seen, F.count(F.lit(1)).alias("n")))
+    return toxic, {r["part"]: r["weight"] for r in runs if r["chance"] > np.log(seen.get["n"])}, clean
+
+
 def toxicity_score(
     docs: DataFrame,
     labels: DataFrame,
@@ -262,33 +403,25 @@ def toxicity_score(
         .where("text IS NOT NULL")
         .checkpoint()
     )
-    texts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    # A use counts once for each following word, so that copies of a text don't add up.
-    in_text = F.split(F.lower("text"), SEPARATORS)
-    pairs = F.explode(F.arrays_zip(in_text.alias("word"), F.slice(in_text, 2, F.size(in_text)).alias("next")))
-    words = (
-        sample.select("toxic", pairs.alias("pair"))
-        .select("toxic", "pair.*")
-        .where(f"length(word) BETWEEN 3 AND {WORD_CHARS}")
-        .distinct()
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
-    )
-    ratio = (F.col("bad") / max(1, texts.get(1, 0))) / ((F.col("n") - F.col("bad") + 0.5) / max(1, texts.get(0, 0)))
-    telling = (F.col("bad") >= LEAST_USES) & (ratio >= LEAST_RATIO)
-    toxic = {r["word"]: r["bad"] for r in words.where(telling).orderBy(F.desc("bad"), "word").limit(FIRST_CLEAN).collect()}
-    clean = [
-        r["word"]
-        for r in words.where("n > bad").where(~telling).orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()
-    ]
-    if not toxic or not clean:
+    words, runs, background = _telling_parts(sample)
+    if not words:
         prior = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
-        return _scorer(np.zeros(ALPHABET**3), 0.0, 0.0, prior, spark)(text.cast("string"))
-    weights, bias = fit_words(toxic, clean)
-    margins = sample.select("toxic", _scorer(weights, bias, 1.0, 0.0, spark)("text").alias("p")).toPandas()
-    p = margins["p"].clip(1e-12, 1 - 1e-12).to_numpy()
-    y = margins["toxic"].to_numpy(dtype=float)
+        return _scorer(Model(np.zeros(ALPHABET**3), {}, 0.0), 0.0, prior, spark)(text.cast("string"))
+    trainer = Trainer([*words, *background[: LANDMARKS // 2]], [*runs])
+    clean = dict.fromkeys(background, 1.0)
+    model = trainer.fit(words | runs, clean)
+    tried = []
+    for _ in range(ROUNDS):
+        worst = _worst_parts(sample, model)
+        y = worst["toxic"].to_numpy(dtype=float)
+        short = np.maximum(0, 1 - np.where(y == 1, 1, -1) * worst["margin"].to_numpy()) ** 2
+        tried.append((short[y == 1].mean() + short[y == 0].mean(), len(tried), model, worst))
+        # Parts that clean texts named before stay, or they would come back.
+        clean |= Counter(name for names in worst["parts"][y == 0] for name in names)
+        model = trainer.fit(Counter(names[0] for names in worst["parts"][y == 1] if len(names)), clean)
+    _, _, model, worst = min(tried, key=lambda t: t[:2])
+    y = worst["toxic"].to_numpy(dtype=float)
     # Weights give both labels the shares they have among all labels.
     weight = np.where(y == 1, share / max(y.mean(), 1e-9), (1 - share) / max(1 - y.mean(), 1e-9))
-    slope, offset = fit_probability(np.log(p / (1 - p)), y, weight)
-    return _scorer(weights, bias, slope, offset, spark)(text.cast("string"))
+    slope, offset = fit_probability(worst["margin"].to_numpy(), y, weight)
+    return _scorer(model, slope, offset, spark)(text.cast("string"))

@@ -284,6 +284,72 @@ def test_toxicity_on_held_out_texts(spark):
     assert docs.select(unlabelled.alias("s")).where("s < 0 OR s > 0.01").isEmpty()
 
 
+def scores(docs, labels):
+    score = toxicity.toxicity_score(docs, labels, F.col("text"))
+    return {r["doc_id"]: r["s"] for r in docs.select("doc_id", score.alias("s")).collect()}
+
+
+def test_toxicity_learns_threats_made_of_ordinary_words(spark):
+    # Made-up sentences; every word of the threat is common in harmless ones.
+    rng = np.random.default_rng(8)
+    words = (
+        "we know where you live the garden is green and they walk home late from town with bread for old friends who sing "
+        "about rain over small hills while dogs sleep near warm stones"
+    ).split()
+    rows = []
+    for i in range(900):
+        text = [str(w) for w in rng.choice(words, rng.integers(8, 40))]
+        if i % 4 == 0:
+            text[3:3] = ["know", "where", "you", "live"]
+        rows.append((i, " ".join(text), int("know where you live" in " ".join(text))))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows if i < 600], "doc_id long, toxic int")
+    got = scores(docs, labels)
+    assert np.mean([(got[i] >= 0.5) == bool(y) for i, _, y in rows if i >= 600]) > 0.95
+
+
+def test_toxicity_with_half_the_labels_toxic_and_some_wrong(spark):
+    # Made-up insults; one insulting text in ten is marked as clean.
+    rng = np.random.default_rng(9)
+    syllables = ["ba", "ko", "ri", "tu", "mel", "san", "dor", "fi", "gle", "po"]
+    rows = []
+    for i in range(900):
+        text = ["".join(rng.choice(syllables, rng.integers(1, 4))) for _ in range(rng.integers(5, 40))]
+        if i % 2:
+            text.insert(2, str(rng.choice(["zorgnak", "vexlump", "quidwort"])))
+        rows.append((i, " ".join(text), i % 2))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y if i % 20 != 1 else 0) for i, _, y in rows if i < 600], "doc_id long, toxic int")
+    got = scores(docs, labels)
+    assert np.mean([(got[i] >= 0.5) == bool(y) for i, _, y in rows if i >= 600]) > 0.95
+    # Labels that tell nothing, no documents, repeated rows and one very long text.
+    same = spark.createDataFrame([(1, "a b"), (2, "a b"), (2, "a b")], "doc_id long, text string")
+    assert all(0 <= s <= 1 for s in scores(same, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")).values())
+    assert scores(docs.limit(0), labels) == {}
+    long = spark.createDataFrame([(-1, "koba melsan " * 100_000 + "zorgnak"), (-2, "koba melsan " * 100_000)], "doc_id long, text string")
+    got = scores(docs.unionByName(long), labels)
+    assert got[-1] >= 0.5 > got[-2]
+
+
+def test_worst_parts_equal_the_kernel_machine_on_every_part():
+    trainer = toxicity.Trainer(["idiot", "table", "garden"], ["where you live", "live you live"])
+    model = trainer.fit({"idiot": 2.0, "where you live": 1.0}, {"table": 1.0, "the": 3.0, "live you live": 1.0})
+    texts = ["The idiiot, at a table", "know where you live", "live, you live where you", "", "a"]
+
+    def plain(part):
+        if " " not in part:
+            return toxicity.word_margins(trainer.kernel, [part], model.letters, model.bias)[0]
+        a, b, c = part.split()
+        total = sum(w * model.pairs.get(pair, 0.0) for pair, w in (((a, b), 1), ((b, c), 1), ((a, c), toxicity.DECAY)))
+        return model.bias + total / toxicity.Runs.LENGTH if total > 0 else toxicity.MILDEST
+
+    for text, [(margin, part)] in zip(texts, toxicity.TextScorer(model).worst_parts(texts)):
+        words = text.lower().replace(",", "").split()
+        parts = words + [" ".join(words[i : i + 3]) for i in range(len(words) - 2)]
+        assert margin == pytest.approx(max(map(plain, parts), default=toxicity.MILDEST))
+        assert not parts or plain(part) == pytest.approx(margin)
+
+
 def test_kernel_counts_common_subsequences():
     def plain(a, b):
         def grams(word):

@@ -3,6 +3,7 @@ vectors, shards, archives and toxicity."""
 
 import base64
 import hashlib
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from reportlake.llm import repeats, sharding, simhash, toxicity, vectors, warc
+from reportlake.llm import jobs, repeats, sharding, simhash, toxicity, vectors, warc
 
 
 def components(ids, linked):
@@ -331,6 +332,21 @@ def test_toxicity_with_half_the_labels_toxic_and_some_wrong(spark):
     assert got[-1] >= 0.5 > got[-2]
 
 
+def test_held_out_labels_teach_nothing(spark, tmp_path):
+    # Made-up insults; the labels of the held-out fifth are turned round in the second folder.
+    rows = [(i, f"koba melsan {i} dorfi " + ("zorgnak" if i % 3 == 0 else "gletu"), int(i % 3 == 0)) for i in range(200)]
+    held = {i for i, _, _ in rows if zlib.crc32(str(i).encode()) % 5 == 0}
+    got = []
+    for name in ("right", "turned"):
+        spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels = [(i, 1 - y if name == "turned" and i in held else y) for i, _, y in rows]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        got.append({r["doc_id"]: r for r in jobs.score_toxicity(spark, f"{tmp_path}/{name}").collect()})
+    assert {i for i, r in got[0].items() if r["held_out"]} == held
+    assert [r["predicted"] for _, r in sorted(got[0].items())] == [y for _, _, y in rows]
+    assert all(r["score"] == pytest.approx(got[1][i]["score"]) for i, r in got[0].items())
+
+
 def test_worst_parts_equal_the_kernel_machine_on_every_part():
     trainer = toxicity.Trainer(["idiot", "table", "garden"], ["where you live", "live you live"])
     model = trainer.fit({"idiot": 2.0, "where you live": 1.0}, {"table": 1.0, "the": 3.0, "live you live": 1.0})

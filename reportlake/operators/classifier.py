@@ -28,8 +28,7 @@ UNIDENTIFIED = "Unidentified"
 
 def record_features(records: DataFrame) -> DataFrame:
     """(form, record_id, feature) for every distinct feature of a record:
-    basin, observation month, occurrence and each notes word of three
-    letters or more, lower case."""
+    basin, observation month, occurrence and each notes word, lower case."""
     words = F.filter(
         F.split(F.lower(F.coalesce(F.col("notes"), F.lit(""))), r"[^\p{L}]+"),
         lambda w: w != "",

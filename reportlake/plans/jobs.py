@@ -400,6 +400,13 @@ def approx_distinct_records_monthly(spark: SparkSession, root: str) -> DataFrame
     return sketches.approx_distinct_records_monthly(_clean(spark, root))
 
 
+def distinct_records_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records of each quarter and year up to every month, from sketches
+    stored by form and month."""
+    stored = _written(sketches.monthly_record_sketches(_clean(spark, root)), "record-sketches", "form")
+    return sketches.distinct_records_by_span(stored)
+
+
 def heavy_hitter_species(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitter_species(_clean(spark, root))
 

@@ -32,7 +32,7 @@ from reportlake.operators import gold as gold_ops
 from reportlake.operators import search as search_ops
 from reportlake.operators import silver as silver_ops
 from reportlake.session import ensure_checkpoint_dir
-from reportlake.sources.layers import arranged, read_layer, with_month, write_layer
+from reportlake.sources.layers import arranged, in_partitions, read_layer, with_month, write_layer
 
 BATCH_REBUILD = -1
 SILVER_PARTITIONS = ["form", "month"]
@@ -148,7 +148,7 @@ def apply_bronze_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tax
 
     touched = f"{lake_root.rstrip('/')}/touched_months/{int(batch_id)}"
     months = merge_into_silver(spark, silver_ops.valid_rows(clean), paths["silver"], touched)
-    rebuilt = read_layer(spark, paths["silver"]).join(months, SILVER_PARTITIONS, "left_semi")
+    rebuilt = in_partitions(read_layer(spark, paths["silver"]), months)
     gold = gold_ops.gold_monthly_summary(rebuilt.drop("month"))
     write_layer(gold.select(*gold_ops.GOLD_COLUMNS), paths["gold"], GOLD_PARTITIONS, months)
 
@@ -166,8 +166,9 @@ def merge_into_silver(
     A candidate replaces the stored record of its key only when it is later
     in the Silver order, new keys are inserted and no record is deleted
     (:func:`silver.merge_latest`). Only the months the touched records were
-    in before or are in now are rewritten; every other partition is left
-    alone.
+    in before or are in now are read and rewritten; of every other partition
+    only the record ids are read, to find those months
+    (:func:`months_of_records`).
 
     The months are added to the list at ``touched_path`` before Silver
     changes. A batch that is replayed after a stop reads that list too, so it
@@ -183,19 +184,21 @@ def merge_into_silver(
     if current is None:
         current = spark.createDataFrame([], with_month(silver_ops.merge_latest(candidates, candidates)).schema)
     current = current.select(*SILVER_STORED_COLUMNS)
-    fresh = with_month(silver_ops.merge_latest(current.drop("month"), candidates)).select(*SILVER_STORED_COLUMNS)
     touched = candidates.select("form", "record_id").distinct()
-    before = current.join(touched, ["form", "record_id"], "left_semi")
-    months = before.select(*SILVER_PARTITIONS).union(fresh.select(*SILVER_PARTITIONS))
+    before = months_of_records(current, touched).checkpoint()
+    stored = in_partitions(current, before)
+    # Materialised before Silver changes: these rows are read from the files that
+    # the write replaces.
+    fresh = with_month(silver_ops.merge_latest(stored.drop("month"), candidates)).select(*SILVER_STORED_COLUMNS)
+    fresh = fresh.checkpoint()
+    months = before.union(fresh.select(*SILVER_PARTITIONS))
     listed = _stored_or_empty(spark, touched_path) if touched_path else None
     if listed is not None:
         months = months.union(listed.select(*SILVER_PARTITIONS))
-    # Materialise before writing: the rebuilt months are read from the same
-    # Silver files that the write replaces.
     months = months.distinct().checkpoint()
     if touched_path:
         months.write.mode("append").parquet(touched_path)
-    kept = current.join(months, SILVER_PARTITIONS, "left_semi").join(touched, ["form", "record_id"], "left_anti")
+    kept = in_partitions(current, months).join(touched, ["form", "record_id"], "left_anti")
     rebuild = _rebuild_path(silver_path)
     months.write.mode("overwrite").parquet(f"{rebuild}/months")
     arranged(kept.unionByName(fresh), SILVER_PARTITIONS).write.mode("overwrite").parquet(f"{rebuild}/records")
@@ -203,6 +206,13 @@ def merge_into_silver(
     return months
 
 
+def months_of_records(silver: DataFrame, records: DataFrame) -> DataFrame:
+    """The partitions of Silver that hold any of the given records. Reads one
+    column of the table, the record ids."""
+    held = silver.select("form", "record_id", "month").join(records, ["form", "record_id"], "left_semi")
+    return held.select(*SILVER_PARTITIONS).distinct()
+
+
 def _rebuild_path(silver_path: str) -> str:
     return f"{silver_path.rstrip('/')}-rebuild"
 

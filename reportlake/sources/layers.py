@@ -138,10 +138,31 @@ def write_clustered(
     )
 
 
+# Folder names are text; left to guess, Spark reads a form such as 007 as a number.
+PARTITION_TYPES = {"form": T.StringType(), "month": T.DateType()}
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored layer; partition columns come back from the folder
     names, so filters on them prune whole partitions."""
-    return spark.read.option("basePath", path).parquet(path)
+    reader = spark.read.option("basePath", path)
+    layer = reader.parquet(path)
+    typed = T.StructType([T.StructField(f.name, PARTITION_TYPES.get(f.name, f.dataType)) for f in layer.schema])
+    if [f.dataType for f in typed] == [f.dataType for f in layer.schema]:
+        return layer
+    return reader.schema(typed).parquet(path)
+
+
+def in_partitions(layer: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows of a layer stored by form and month that lie in the given months.
+
+    The names of the months, never more than the layer has partitions, become a
+    filter on its folders, so Spark opens no other file.
+    """
+    named = F.lit(False)
+    for row in months.groupBy("form").agg(F.collect_set("month").alias("months")).collect():
+        named = named | ((F.col("form") == row["form"]) & F.col("month").isin(row["months"]))
+    return layer.where(named)
 
 
 def with_month(df: DataFrame, date_column: str = "observed_on") -> DataFrame:

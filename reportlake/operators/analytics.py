@@ -290,3 +290,22 @@ FROM ({_silver_sql()}) s
 WHERE s.species IN (SELECT species FROM taxa WHERE protected)
 GROUP BY ALL
 """
+
+TOP_SPECIES_PER_BASIN_SQL = f"""
+SELECT basin_id, year(observed_on) AS year, species, count(*) AS n_records,
+       row_number() OVER (PARTITION BY basin_id, year(observed_on) ORDER BY count(*) DESC, species) AS rank
+FROM ({_silver_sql()}) WHERE basin_id IS NOT NULL AND species <> 'Unidentified'
+GROUP BY basin_id, year(observed_on), species QUALIFY rank <= 3
+"""
+
+ROLLING_STRANDINGS_7D_SQL = f"""
+WITH counted AS (
+  SELECT basin_id, observed_on AS day, count(*) AS n FROM ({_silver_sql()})
+  WHERE occurrence IN ('stranded dead', 'stranded alive') AND basin_id IS NOT NULL GROUP BY 1, 2
+), days AS (
+  SELECT basin_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM counted GROUP BY basin_id
+)
+SELECT basin_id, day, coalesce(n, 0) AS n_day,
+       sum(coalesce(n, 0)) OVER (PARTITION BY basin_id ORDER BY day ROWS 6 PRECEDING)::BIGINT AS n_7d
+FROM days LEFT JOIN counted USING (basin_id, day)
+"""

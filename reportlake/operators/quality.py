@@ -211,3 +211,49 @@ SELECT object_key, row_number, landed_at, observed_on, interval_start, interval_
                  ELSE observed_on - interval_start END AS INTEGER) AS days_outside
 FROM c WHERE observed_on < interval_start OR observed_on > interval_end
 """
+
+CROSS_OBJECT_DUPLICATES_SQL = f"""
+SELECT form, record_id, count(DISTINCT object_key) AS n_objects, min(object_key) AS first_key, max(object_key) AS last_key
+FROM ({_clean_sql()}) WHERE record_id IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT object_key) > 1
+"""
+
+SPECIES_NAME_NORMALIZATION_SQL = r"""
+SELECT r.species AS raw_species, min(t.species) AS canonical, any_value(n) AS n_rows
+FROM (SELECT species, count(*) AS n FROM sheet_rows WHERE species IS NOT NULL GROUP BY species) r
+LEFT JOIN taxa t ON lower(t.species) = lower(trim(regexp_replace(replace(r.species, chr(160), ' '), '\s+', ' ', 'g')))
+GROUP BY r.species
+"""
+
+NOTES_KEYWORD_INDEX_SQL = rf"""
+SELECT word, count(*) AS n_rows, count(DISTINCT record_id) AS n_records
+FROM (SELECT record_id, unnest(list_distinct(regexp_extract_all(lower(notes), '\p{{L}}+'))) AS word FROM ({_clean_sql()}))
+GROUP BY word
+"""
+
+RECORD_VERSIONS_SQL = f"""
+SELECT form, record_id, landed_at, observed_on, species, basin_id, occurrence, project
+FROM ({_clean_sql()}) WHERE record_id IS NOT NULL AND observed_on IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY form, record_id, landed_at ORDER BY object_key DESC, row_number) = 1
+"""
+
+RECORD_REVISIONS_SQL = f"""
+SELECT form, record_id, landed_at, prev_landed_at, string_split(names, ',') AS changed
+FROM (
+  SELECT form, record_id, landed_at, lag(landed_at) OVER versions AS prev_landed_at, concat_ws(
+    ',', {", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER versions THEN '{c}' END" for c in VALUE_COLUMNS)}
+  ) AS names
+  FROM ({RECORD_VERSIONS_SQL}) WINDOW versions AS (PARTITION BY form, record_id ORDER BY landed_at)
+) WHERE prev_landed_at IS NOT NULL AND names <> ''
+"""
+
+RECORD_HISTORY_SQL = f"""
+WITH compared AS (
+  SELECT *, row(observed_on, species, basin_id, occurrence, project) AS held FROM ({RECORD_VERSIONS_SQL})
+), spans AS (
+  SELECT * FROM compared
+  QUALIFY held IS DISTINCT FROM lag(held) OVER (PARTITION BY form, record_id ORDER BY landed_at)
+)
+SELECT form, record_id, landed_at AS valid_from, lead(landed_at) OVER later AS valid_to,
+       lead(landed_at) OVER later IS NULL AS is_current, observed_on, species, basin_id, occurrence, project
+FROM spans WINDOW later AS (PARTITION BY form, record_id ORDER BY landed_at)
+"""

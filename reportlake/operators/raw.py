@@ -255,3 +255,18 @@ SELECT landing_id, object_key, status, interval_end, landed_at,
        CAST(CAST(landed_at AS DATE) - interval_end AS INTEGER) AS lag_days
 FROM k WHERE interval_end IS NOT NULL AND CAST(landed_at AS DATE) - interval_end > 7
 """
+
+LATEST_REPORTS_SQL = """
+SELECT object_key, landing_id, form, landed_at, content IS NOT NULL AS has_content
+FROM raw_objects WHERE status = 'ok'
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, landing_id DESC) = 1
+"""
+
+LANDING_HISTORY_SQL = """
+SELECT landing_id, object_key, status, landed_at, row_number() OVER landings AS version,
+       count(*) OVER (PARTITION BY object_key) AS n_versions,
+       CASE WHEN status = 'ok' THEN last_value(CASE WHEN status = 'ok' THEN landing_id END IGNORE NULLS) OVER (
+         PARTITION BY object_key ORDER BY landed_at, landing_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+       ) END AS replaced_landing_id
+FROM raw_objects WINDOW landings AS (PARTITION BY object_key ORDER BY landed_at, landing_id)
+"""

@@ -3,6 +3,7 @@ vectors, shards, archives and toxicity."""
 
 import base64
 import hashlib
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -188,6 +189,32 @@ def test_nearest_neighbours_recall(spark, sf001):
     assert vectors.nearest_neighbours(frame.limit(0), "id % 20 = 0").count() == 0
 
 
+def test_nearest_neighbours_over_groups_and_parts(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERY_GROUP", 30)
+    monkeypatch.setattr(vectors, "VECTOR_PART", 400)
+    data = np.random.default_rng(6).standard_normal((2000, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in vectors.nearest_neighbours(frame, "id % 20 = 0", k=5).collect()}
+    assert set(got) == {(q, rank) for q in range(0, 2000, 20) for rank in range(1, 6)}
+    scores = data[::20] @ data.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert np.mean([got[20 * q, rank + 1] in best[q] for q in range(100) for rank in range(5)]) > 0.95
+
+
+def test_nearest_neighbours_hold_few_pairs_at_once():
+    rng = np.random.default_rng(7)
+    asked, data = rng.standard_normal((4096, 64)), rng.standard_normal((8192, 64))
+    tracemalloc.start()
+    group = vectors.QueryGroup(np.arange(4096), asked, 20)
+    group.meet(np.arange(8192) + 4096, data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A table of all pairs takes 134 MB for each of its copies, even in single precision.
+    assert peak < 130e6
+    assert sum(batch.num_rows for batch in group.found()) == 4096 * 20
+
+
 def test_shards_have_equal_counts_and_mixture(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 7}") for i in range(5000)] + [(None, None), (1, ""), (1, "")]
     docs = spark.createDataFrame(rows, "doc_id long, source string").withColumn("shard", F.lit("x"))

@@ -1,6 +1,8 @@
 """Record clusters against brute force: every qualifying pair listed by a
 DuckDB self-join, components found with a union-find in Python."""
 
+import datetime as dt
+
 import pytest
 
 from reportlake.operators import silver as silver_ops
@@ -132,3 +134,16 @@ def test_events_on_made_up_sites(spark):
         ("RA", 1): (1, 3), ("RA", 2): (1, 3), ("RA", 3): (1, 3),
         ("RA", 4): (4, 2), ("FIC", 4): (4, 2),
     }
+
+
+def test_crowded_places_give_few_links(spark):
+    """Sites made up for the test: a crowd on a grid over three days, each near dozens of others, and one far away."""
+    from reportlake.operators.clusters import event_links
+    from reportlake.operators.graph import connected_components
+
+    day = dt.date(2021, 3, 1)
+    rows = [(i, day + dt.timedelta(days=i % 3), i // 40 * 0.008, 20 + i % 40 * 0.008) for i in range(1600)]
+    sites = spark.createDataFrame([*rows, (1600, day, 50.0, 20.0)], "site long, day date, lat double, lon double")
+    links = event_links(sites, 2.0, 1).checkpoint()
+    assert {(r.node, r.component) for r in connected_components(links).collect()} == {(i, 0) for i in range(1600)}
+    assert links.count() < 2 * len(rows)

@@ -22,26 +22,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reportlake.session import ensure_checkpoint_dir, stored
 
 UNIDENTIFIED = "Unidentified"
 
 
 def record_features(records: DataFrame) -> DataFrame:
-    """(form, record_id, feature) for every distinct feature of a record:
-    basin, observation month, occurrence and each notes word, lower case."""
-    words = F.filter(
-        F.split(F.lower(F.coalesce(F.col("notes"), F.lit(""))), r"[^\p{L}]+"),
-        lambda w: w != "",
-    )
+    """(form, record_id, species, n_feat, feature) for every distinct feature of
+    a record: basin, observation month, occurrence and each notes word, lower
+    case; ``n_feat`` is their number."""
+    words = F.array_remove(F.split(F.lower(F.coalesce(F.col("notes"), F.lit(""))), r"[^\p{L}]+"), "")
+    # Words are letters only, so none equals one of the named features.
     feats = F.array_distinct(F.concat(
         F.array(
             F.concat(F.lit("basin="), F.coalesce(F.col("basin_id").cast("string"), F.lit("?"))),
             F.concat(F.lit("month="), F.month("observed_on").cast("string")),
             F.concat(F.lit("occurrence="), F.coalesce(F.col("occurrence"), F.lit("?"))),
         ),
-        F.transform(words, lambda w: F.concat(F.lit("word="), w)),
+        words,
     ))
-    return records.select("form", "record_id", F.explode(feats).alias("feature"))
+    return records.select("form", "record_id", "species", feats.alias("features")).select(
+        "form", "record_id", "species", F.size("features").alias("n_feat"), F.explode("features").alias("feature")
+    )
 
 
 def train_species_model(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,12 +51,9 @@ def train_species_model(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     the class table (species, n_c, log_prior, log_denominator) and the
     feature table (feature, species, log_count); the feature counts are
     checkpointed, as both tables and every later scoring read them."""
-    from reportlake.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(records.sparkSession)
     labelled = records.where(F.col("species").isNotNull() & (F.col("species") != UNIDENTIFIED))
-    counts = record_features(labelled).join(labelled.select("form", "record_id", "species"), ["form", "record_id"])
-    pairs = counts.groupBy("feature", "species").agg(F.count(F.lit(1)).alias("n_fc")).checkpoint()
+    pairs = record_features(labelled).groupBy("feature", "species").agg(F.count(F.lit(1)).alias("n_fc")).checkpoint()
     per_class = pairs.groupBy("species").agg(F.sum("n_fc").alias("t_c"))
     classes = labelled.groupBy("species").agg(F.count(F.lit(1)).alias("n_c")).join(per_class, "species")
     # One row of totals: labelled records, species and distinct features.
@@ -73,13 +72,10 @@ def suggest_species(model: tuple[DataFrame, DataFrame], records: DataFrame) -> D
     """One suggestion per (form, record_id) of ``records``: the species with
     the highest score, its score and its posterior probability."""
     classes, features = model
-    feats = record_features(records)
-    n_feat = feats.groupBy("form", "record_id").agg(F.count(F.lit(1)).alias("n_feat"))
-    classes = classes
-    matched = feats.join(features, "feature").groupBy("form", "record_id", "species").agg(
-        F.sum("log_count").alias("evidence")
+    matched = record_features(records).drop("species").join(features, "feature").groupBy("form", "record_id", "species").agg(
+        F.sum("log_count").alias("evidence"), F.max("n_feat").alias("n_feat")
     )
-    scored = matched.join(n_feat, ["form", "record_id"]).join(classes, "species").select(
+    scored = matched.join(classes, "species").select(
         "form", "record_id", "species",
         (F.col("log_prior") - F.col("n_feat") * F.col("log_denominator") + F.col("evidence")).alias("score"),
     )
@@ -108,5 +104,9 @@ def suggest_species(model: tuple[DataFrame, DataFrame], records: DataFrame) -> D
 def unidentified_species_suggestions(records: DataFrame) -> DataFrame:
     """Train on the identified records and suggest a species for every
     record marked Unidentified."""
+    # Stored, since training and scoring read the records several times.
+    records = stored(
+        records.select("form", "record_id", "observed_on", "species", "basin_id", "occurrence", "notes"), "species-records"
+    )
     model = train_species_model(records)
     return suggest_species(model, records.where(F.col("species") == UNIDENTIFIED))

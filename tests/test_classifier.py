@@ -45,3 +45,20 @@ def test_one_suggestion_per_unidentified_record(spark, odd):
     got = jobs.unidentified_species_classifier(spark, odd).collect()
     assert sorted((r.form, r.record_id) for r in got) == sorted(expected)
     assert all(r.suggested_species not in (None, classifier.UNIDENTIFIED) for r in got)
+
+
+def test_records_are_built_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def notes(i):
+        built.add(1)
+        return f"reef {i % 5}"
+
+    records = spark.range(200).select(
+        F.lit("RA").alias("form"), F.col("id").alias("record_id"), F.lit("2021-03-01").cast("date").alias("observed_on"),
+        F.when(F.col("id") % 4 == 0, classifier.UNIDENTIFIED).otherwise("Alpha one").alias("species"),
+        F.lit(1).alias("basin_id"), F.lit("stranded").alias("occurrence"), notes("id").alias("notes"),
+    )
+    assert len(classifier.unidentified_species_suggestions(records).collect()) == 50
+    assert built.value == 200

@@ -10,8 +10,9 @@ stack-scanning the sorted suffixes with their common prefixes walks the tree of
 prefix intervals, and an interval whose suffixes are preceded by different
 bytes is a maximal repeat, with all of its occurrences.
 
-Either every copy of a passage goes, or its first one stays whole: that of the
-least id, and in one text the leftmost.
+Either every copy of a passage goes, or all but the first: that of the least id,
+and in one text the leftmost. Later copies go whole, even where text around them
+is repeated for the first time, so every byte cut still stands in an earlier place.
 
 Odd rows: a NULL text is empty. Rows that repeat an id or a text count as
 documents of their own, so repeated rows of ``length`` bytes or more repeat
@@ -301,32 +302,9 @@ def repeated_parts(pieces: DataFrame, length: int, keep_first: bool = False) ->
     )
 
 
-def later_copies(
-    start: np.ndarray, size: np.ndarray, first: np.ndarray, n_bytes: int, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """(start, size) of the runs of a text that later copies of passages cover
-    and no first copy does."""
-
-    def begins(which: np.ndarray) -> np.ndarray:
-        change = np.zeros(n_bytes + 1, np.int64)
-        np.add.at(change, start[which], 1)
-        np.add.at(change, (start + size - length + 1)[which], -1)
-        return np.cumsum(change)[:-1] > 0
-
-    def covered(passages: np.ndarray) -> np.ndarray:
-        total = np.append(np.zeros(length, np.int64), np.cumsum(passages))
-        return total[length:] > total[:-length]
-
-    later = begins(~first)
-    gone = covered(later) & ~covered(begins(first) & ~later)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-    return edges[::2], edges[1::2] - edges[::2]
-
-
-def _without(text: Column, spans: Column, length: int, keep_first: bool) -> Column:
-    """A text with its spans (``from``, ``size``, in bytes) cut out, or with
-    ``keep_first`` what only later copies cover: the bytes kept, and how many
-    bytes and how many separate runs went."""
+def _without(text: Column, spans: Column) -> Column:
+    """A text with its spans (``from``, ``size``, in bytes) cut out: the bytes kept,
+    and how many bytes and how many separate runs went."""
 
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -337,9 +315,6 @@ def _without(text: Column, spans: Column, length: int, keep_first: bool) -> Colu
             if found.is_valid:
                 own = found.values
                 start, size = (own.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-                if keep_first:
-                    first = own.field(2).to_numpy(zero_copy_only=False).astype(bool)
-                    start, size = later_copies(start, size, first, len(data), length)
                 order = np.argsort(start, kind="stable")
                 for a, b in zip(start[order].tolist(), (start + size)[order].tolist()):
                     if a > end or not runs:
@@ -362,8 +337,8 @@ def cut_repeats(
     """Every row of ``docs`` as the struct ``row`` with the struct ``cut``:
     ``kept`` (its UTF-8 bytes without those covered by a passage of ``length``
     bytes that also starts elsewhere), ``n_bytes``, ``n_removed`` and
-    ``n_spans``, the number of separate runs removed. With ``keep_first`` the
-    first copy of every such passage stays whole."""
+    ``n_spans``, the number of separate runs removed. With ``keep_first`` only
+    later copies of such passages go."""
     texts = docs.select(
         docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("mark"), docs[text_col].cast("string").alias("text")
     )
@@ -399,14 +374,13 @@ def cut_repeats(
         is_first = F.struct("id", "mark", "start", "size").eqNullSafe(F.col("p")).alias("first")
         alike = shared.join(kinds.where("n > 1").select("anchor", "content", "p"), ["anchor", "content"])
         partly = single.drop("size").join(repeated_parts(parts, length, keep_first), ["anchor", "content"])
-        found = alike.select(*whole, is_first).unionByName(partly.select(*part, "first"))
+        found = alike.select(*whole, is_first).unionByName(partly.select(*part, "first")).where("NOT first")
     else:
         alike = shared.where("mixed").join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
         partly = shared.where("mixed").drop("size").join(repeated_parts(parts, length), ["anchor", "content"])
         found = shared.where("NOT mixed").select(*whole).unionByName(alike.select(*whole)).unionByName(partly.select(*part))
-    span = F.struct("from", "size", *(["first"] if keep_first else []))
-    spans = found.groupBy("id", "mark").agg(F.collect_set(span).alias("spans"))
+    spans = found.groupBy("id", "mark").agg(F.collect_set(F.struct("from", "size")).alias("spans"))
     rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("mark"))
     same = rows["id"].eqNullSafe(spans["id"]) & (rows["mark"] == spans["mark"])
-    cut = _without(F.col("row")[text_col].cast("string"), spans["spans"], length, keep_first)
+    cut = _without(F.col("row")[text_col].cast("string"), spans["spans"])
     return rows.join(spans, same, "left").select("row", cut.alias("cut"))

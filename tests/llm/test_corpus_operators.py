@@ -84,18 +84,20 @@ def brute_force_cut(texts, length):
 
 
 def brute_force_keep_first(texts, length):
-    """The kept bytes of texts in order, where the first copy of a passage stays."""
+    """The kept bytes of texts in order, where the first copy of a passage stays.
+    Every byte cut is followed to its place in the first copy until one is kept."""
     data = [(t or "").encode() for t in texts]
-    count = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
-    seen, out = set(), []
-    for d in data:
-        later, first = np.zeros(len(d), bool), np.zeros(len(d), bool)
+    first, out, came_from = {}, [], {}
+    for k, d in enumerate(data):
         for i in range(len(d) - length + 1):
-            passage = d[i : i + length]
-            if count[passage] > 1:
-                (later if passage in seen else first)[i : i + length] = True
-                seen.add(passage)
-        out.append(bytes(b for b, gone in zip(d, later & ~first) if not gone))
+            place = first.setdefault(d[i : i + length], (k, i))
+            if place != (k, i):
+                came_from |= {(k, i + j): (place[0], place[1] + j) for j in range(length)}
+        out.append(bytes(b for i, b in enumerate(d) if (k, i) not in came_from))
+    for (k, i), place in came_from.items():
+        while place in came_from:
+            place = came_from[place]
+        assert data[place[0]][place[1]] == data[k][i]
     return out
 
 
@@ -117,11 +119,15 @@ def test_first_copies_stay_whole(spark, monkeypatch, sort_bytes):
     got = repeats.cut_repeats(docs, length, keep_first=True).select("row.doc_id", "cut.kept").collect()
     kept = {r["doc_id"]: bytes(r["kept"]) for r in got}
     assert kept == dict(enumerate(brute_force_keep_first(texts, length)))
-    # Every passage that repeats is still there in full.
-    data = [(t or "").encode() for t in texts]
-    count = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
-    everything = b"\n\n".join(kept.values())
-    assert all(passage in everything for passage, n in count.items() if n > 1)
+
+
+def test_later_copies_go_whole_between_text_repeated_for_the_first_time(spark):
+    rng = np.random.default_rng(6)
+    passage, before, after = ("".join(rng.choice(list("abcdefgh "), 300)) for _ in range(3))
+    texts = [passage, before + passage + after, before + passage + after + "."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = repeats.cut_repeats(docs, 200, keep_first=True).select("row.doc_id", "cut.kept").collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in got} == {0: passage, 1: before + after, 2: "."}
 
 
 @pytest.mark.parametrize("sort_bytes", [1 << 21, 3000])

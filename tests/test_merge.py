@@ -44,3 +44,30 @@ def test_forms_made_of_digits_stay_text(spark, tmp_path):
     layer = read_layer(spark, path)
     assert [r["form"] for r in layer.collect()] == ["007"]
     assert [r["form"] for r in in_partitions(layer, layer).collect()] == ["007"]
+
+
+def _counted(rows):
+    """The rows, and a counter of how many of them have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
+def test_a_batch_is_read_once(spark, sf001, tmp_path):
+    """A merge needs the rows several times, but reading and cleaning them is costly."""
+    rows = read_table(spark, sf001, "sheet_rows").select(*lakehouse.BRONZE_COLUMNS)
+    batch, read = _counted(rows)
+    lakehouse.apply_bronze_batch(spark, batch, 0, read_table(spark, sf001, "taxa"), str(tmp_path / "lake"))
+    assert read.value == rows.count()
+
+
+def test_a_merge_reads_its_rows_once(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "sheet_rows").select(*lakehouse.BRONZE_COLUMNS)
+    batch, read = _counted(rows)
+    lakehouse.upsert_silver(spark, batch, read_table(spark, sf001, "taxa"), str(tmp_path / "silver"))
+    assert read.value == rows.count()
